@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_KEY_PATTERN = r"^-?[0-9]+$"
+INTEGER_KEY_PATTERN = r"^-?[0-9]+\z"
 
 
 def json_object_entries(payload, path=None):

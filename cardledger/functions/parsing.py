@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cardledger.schemas import MONEY, OPEN_PARTITION_YEAR
 
 # Signed whole dollars, and signed dollars with at most two decimals.
-WHOLE_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+WHOLE_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 # `yyyy-MM-dd HH:mm:ss` with hours 00-23 and minutes and seconds 00-59.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-MONTH_PATTERN = r"^[0-9]{2}/[0-9]{4}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+MONTH_PATTERN = r"^[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c) -> Column:

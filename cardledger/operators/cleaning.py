@@ -266,7 +266,7 @@ def clean_labels(batches: DataFrame) -> DataFrame:
 
 # --- category codes ---------------------------------------------------------------
 
-CODE_PATTERN = r"^[0-9]+$"
+CODE_PATTERN = r"^[0-9]+\z"
 
 
 def classify_codes(files: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ the card's history on first sight, and is carried across micro-batches and
 restarts; balances never expire because the rule ignores dates. Within a
 micro-batch a card's requests are decided in (received_at, request_id) order.
 Replays of a request id are recognised from a per-card set of recent ids kept
-for `replay_horizon` after the latest arrival. Requests without a card cannot
+for `replay_horizon_hours`, and replays naming another card by Spark's
+de-duplication within a watermark. Requests without a card cannot
 breach anything; they are spread over a few salted groups so they never form
 one hot group, and only de-duplicated.
 
@@ -52,6 +53,7 @@ def _micros(ts: pd.Series):
 
 
 def _decide_factory(horizon_us: int):
+    """Per-card step: drop replays seen within the horizon, then fold the rest in order."""
     def decide(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         frames = [p for p in pdfs if not p.empty]
         if not frames:
@@ -104,8 +106,20 @@ def store_balances(history_balances: DataFrame, path: str) -> None:
 
 
 def credit_decisions_stream(requests: DataFrame, balances: DataFrame, replay_horizon_hours: float = 24.0) -> DataFrame:
-    """Streaming decisions (one row per first arrival of a request id)."""
-    keyed = requests.withColumn(
+    """Streaming decisions: one row per first arrival of a request id.
+
+    A replay that names the same card is recognised inside that card's state,
+    so the earliest copy wins exactly. A replay that names another card is
+    removed first by Spark's de-duplication within a watermark over the
+    arrival time, whose state expires after `replay_horizon_hours`.
+    """
+    horizon = f"{int(replay_horizon_hours * 3600)} seconds"
+    unique = (
+        requests.withColumn("arrival", F.col("received_at").cast("timestamp"))
+        .withWatermark("arrival", horizon)
+        .dropDuplicatesWithinWatermark(["request_id"])
+    )
+    keyed = unique.withColumn(
         "route_key",
         F.coalesce(F.col("card_id"), -1 - F.pmod(F.xxhash64("request_id"), F.lit(NULL_CARD_SALT))),
     ).join(balances.withColumnRenamed("card_id", "route_key"), "route_key", "left").select(
