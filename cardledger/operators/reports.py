@@ -361,8 +361,8 @@ def fraud_by_location(tx: DataFrame, labels: DataFrame) -> DataFrame:
         _labelled(tx, labels, [FRAUD], ["merchant_city", "merchant_state"])
         .groupBy("merchant_city", "merchant_state")
         .agg(F.count(F.lit(1)).alias("fraudulent_transactions"))
-        .orderBy(F.col("fraudulent_transactions").desc(), F.col("merchant_city").asc(),
-                 F.col("merchant_state").asc())
+        .orderBy(F.col("fraudulent_transactions").desc(), F.col("merchant_city").asc_nulls_last(),
+                 F.col("merchant_state").asc_nulls_last())
     )
 
 
