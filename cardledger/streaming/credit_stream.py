@@ -1,14 +1,18 @@
-"""The credit-limit rule over a stream of charge requests.
-
-Each card's balance (integer cents) lives in Spark's state store, seeded from
-the card's history on first sight, and is carried across micro-batches and
-restarts; balances never expire because the rule ignores dates. Within a
-micro-batch a card's requests are decided in (received_at, request_id) order.
-Replays of a request id are recognised from a per-card set of recent ids kept
-for `replay_horizon_hours`, and replays naming another card by Spark's
-de-duplication within a watermark. Requests without a card cannot
-breach anything; they are spread over a few salted groups so they never form
-one hot group, and only de-duplicated.
+"""The credit-limit rule over a stream of charge requests, in two hops.
+
+Hop one (`first_arrivals_stream`) groups requests by request id and passes on
+only the earliest copy of each id, whatever card a replay names; its state
+lives for `replay_horizon_hours` of arrival time after the first copy, on a
+watermark over arrival time (the feed arrives in that order). It writes first arrivals
+through Spark's file sink, whose commit log makes the output exactly-once.
+
+Hop two (`credit_limit_stream`) reads that folder as a stream. Each card's
+balance (integer cents) lives in Spark's state store, seeded from the card's
+history on first sight and carried across micro-batches and restarts;
+balances never expire because the rule ignores dates. Within a micro-batch a
+card's requests are decided in (received_at, request_id) order. Requests
+without a card cannot breach anything; they are spread over a few salted
+groups so they never form one hot group.
 
 Decisions for micro-batch N are written to `stream_batch=N` with dynamic
 partition overwrite, and accepted requests are appended to the transactions
@@ -36,7 +40,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_CARD_SALT = 16
 
-STATE_SCHEMA = "spent long, seen_ids array<long>, seen_at array<long>"
+FIRST_STATE_SCHEMA = "first_at long"
+BALANCE_STATE_SCHEMA = "spent long"
+
+REQUEST_SCHEMA = (
+    "request_id long, received_at timestamp_ntz, transaction_date date, client_id long, card_id long, "
+    "amount decimal(18,2), use_chip string, merchant_id long, merchant_city string, merchant_state string, "
+    "zip string, mcc int"
+)
 
 OUTPUT_SCHEMA = (
     "request_id long, received_at timestamp_ntz, transaction_date date, client_id long, card_id long, "
@@ -47,57 +58,71 @@ OUTPUT_SCHEMA = (
 PASS_COLUMNS = ["request_id", "received_at", "transaction_date", "client_id", "card_id", "use_chip",
                 "merchant_id", "merchant_city", "merchant_state", "zip", "mcc"]
 
+REQUEST_ORDER = ["received_at", "transaction_date", "client_id", "card_id", "amount", "use_chip",
+                 "merchant_id", "merchant_city", "merchant_state", "zip", "mcc"]
+
 
 def _micros(ts: pd.Series):
     return ts.astype("datetime64[us]").astype("int64")
 
 
-def _decide_factory(horizon_us: int):
-    """Per-card step: drop replays seen within the horizon, then fold the rest in order."""
-    def decide(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+REQUEST_COLUMNS = PASS_COLUMNS[:5] + ["amount"] + PASS_COLUMNS[5:]
+
+
+def _first_arrival_factory(horizon_ms: int):
+    """Emit the earliest copy of a request id once; drop later copies.
+
+    The state expires `horizon_ms` after the first arrival in event time
+    (`arrival_ms`, epoch milliseconds of the arrival), once the watermark
+    passes it.
+    """
+    def first_arrival(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         frames = [p for p in pdfs if not p.empty]
-        if not frames:
+        if not frames or state.exists:
             return
         b = pd.concat(frames, ignore_index=True)
-        b = b.sort_values(["received_at", "request_id"], kind="mergesort").reset_index(drop=True)
-        if state.exists:
-            spent, seen_ids, seen_at = state.get
-            seen = dict(zip(list(seen_ids), list(seen_at)))
-        else:
-            spent, seen = None, {}
-        at = _micros(b["received_at"]).tolist()
-        keep = []
-        for i, rid in enumerate(b["request_id"].tolist()):
-            if rid in seen:
-                continue
-            seen[rid] = at[i]
-            keep.append(i)
-        b = b.iloc[keep].reset_index(drop=True)
-        if not b.empty:
-            amt = b["amount_cents"]
-            out = b[PASS_COLUMNS].copy()
-            out["amount_cents"] = amt.astype("Int64")
-            if key[0] < 0:
-                out["spent_cents"] = pd.array([None] * len(b), dtype="Int64")
-                out["credit_limit"] = pd.array([None] * len(b), dtype="Int32")
-                out["accepted"] = True
-            else:
-                if spent is None:
-                    spent = int(b["opening_cents"].iloc[0])
-                lim = b["credit_limit"].iloc[0]
-                limit = None if pd.isna(lim) else int(lim) * 100
-                before, accepted, spent = fold_card(
-                    spent, limit, amt.fillna(0).astype("int64").to_numpy(), amt.notna().to_numpy()
-                )
-                out["spent_cents"] = pd.array(before, dtype="Int64")
-                out["credit_limit"] = b["credit_limit"].astype("Int32")
-                out["accepted"] = accepted
-            yield out
-        newest = max(seen.values())
-        recent = {k: v for k, v in seen.items() if v >= newest - horizon_us}
-        state.update((spent if spent is not None else 0, list(recent.keys()), list(recent.values())))
-
-    return decide
+        b = b.sort_values(REQUEST_ORDER, kind="mergesort", na_position="first")
+        first = b.iloc[[0]]
+        first_ms = int(first["arrival_ms"].iloc[0])
+        state.update((first_ms,))
+        state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs()) + horizon_ms)
+        yield first[REQUEST_COLUMNS]
+
+    return first_arrival
+
+
+def _decide(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per-card step: fold this micro-batch's charges over the carried balance."""
+    frames = [p for p in pdfs if not p.empty]
+    if not frames:
+        return
+    b = pd.concat(frames, ignore_index=True)
+    b = b.sort_values(["received_at", "request_id"], kind="mergesort").reset_index(drop=True)
+    spent = state.get[0] if state.exists else None
+    amt = b["amount_cents"]
+    out = b[PASS_COLUMNS].copy()
+    out["amount_cents"] = amt.astype("Int64")
+    if key[0] < 0:
+        out["spent_cents"] = pd.array([None] * len(b), dtype="Int64")
+        out["credit_limit"] = pd.array([None] * len(b), dtype="Int32")
+        out["accepted"] = True
+        spent = 0
+    else:
+        if spent is None:
+            spent = int(b["opening_cents"].iloc[0])
+        lim = b["credit_limit"].iloc[0]
+        limit = None if pd.isna(lim) else int(lim) * 100
+        before, accepted, spent = fold_card(
+            spent, limit, amt.fillna(0).astype("int64").to_numpy(), amt.notna().to_numpy()
+        )
+        out["spent_cents"] = pd.array(before, dtype="Int64")
+        out["credit_limit"] = b["credit_limit"].astype("Int32")
+        out["accepted"] = accepted
+    state.update((spent,))
+    yield out
 
 
 def store_balances(history_balances: DataFrame, path: str) -> None:
@@ -105,21 +130,34 @@ def store_balances(history_balances: DataFrame, path: str) -> None:
     history_balances.write.mode("errorifexists").parquet(path)
 
 
-def credit_decisions_stream(requests: DataFrame, balances: DataFrame, replay_horizon_hours: float = 24.0) -> DataFrame:
-    """Streaming decisions: one row per first arrival of a request id.
-
-    A replay that names the same card is recognised inside that card's state,
-    so the earliest copy wins exactly. A replay that names another card is
-    removed first by Spark's de-duplication within a watermark over the
-    arrival time, whose state expires after `replay_horizon_hours`.
-    """
-    horizon = f"{int(replay_horizon_hours * 3600)} seconds"
-    unique = (
-        requests.withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", horizon)
-        .dropDuplicatesWithinWatermark(["request_id"])
+def first_arrivals_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    replay_horizon_hours: float = 24.0,
+) -> StreamingQuery:
+    """Hop one: write the first arrival of every request id to `output_dir` (Parquet)."""
+    requests = spark.readStream.schema(CHARGE_REQUESTS).parquet(landing_dir)
+    horizon_ms = int(replay_horizon_hours * 3600 * 1000)
+    arrival = F.col("received_at").cast("timestamp")
+    firsts = (
+        requests.withColumn("arrival", arrival)
+        .withColumn("arrival_ms", F.unix_millis(arrival))
+        .withWatermark("arrival", f"{int(replay_horizon_hours * 3600)} seconds")
+        .groupBy("request_id")
+        .applyInPandasWithState(_first_arrival_factory(horizon_ms), REQUEST_SCHEMA, FIRST_STATE_SCHEMA,
+                                "append", GroupStateTimeout.EventTimeTimeout)
     )
-    keyed = unique.withColumn(
+    writer = firsts.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def credit_decisions_stream(firsts: DataFrame, balances: DataFrame) -> DataFrame:
+    """Hop two as a streaming frame: one decision per first arrival."""
+    keyed = firsts.withColumn(
         "route_key",
         F.coalesce(F.col("card_id"), -1 - F.pmod(F.xxhash64("request_id"), F.lit(NULL_CARD_SALT))),
     ).join(balances.withColumnRenamed("card_id", "route_key"), "route_key", "left").select(
@@ -128,9 +166,8 @@ def credit_decisions_stream(requests: DataFrame, balances: DataFrame, replay_hor
         (F.coalesce(F.col("opening_spent"), F.lit(0)) * 100).cast("bigint").alias("opening_cents"),
         "credit_limit",
     )
-    horizon_us = int(replay_horizon_hours * 3600 * 1_000_000)
     decided = keyed.groupBy("route_key").applyInPandasWithState(
-        _decide_factory(horizon_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _decide, OUTPUT_SCHEMA, BALANCE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return decided.select(
         *PASS_COLUMNS,
@@ -142,20 +179,19 @@ def credit_decisions_stream(requests: DataFrame, balances: DataFrame, replay_hor
 
 def credit_limit_stream(
     spark: SparkSession,
-    landing_dir: str,
+    firsts_dir: str,
     balances_path: str,
     decisions_path: str,
     transactions_path: str,
     checkpoint: str,
     available_now: bool = True,
-    replay_horizon_hours: float = 24.0,
 ) -> StreamingQuery:
-    """Start the credit stream over Parquet charge requests landing in `landing_dir`."""
+    """Hop two: decide first arrivals read from `firsts_dir`, write decisions, append accepted ones."""
     from cardledger.plans.layout import append_requests
 
-    requests = spark.readStream.schema(CHARGE_REQUESTS).parquet(landing_dir)
+    firsts = spark.readStream.schema(REQUEST_SCHEMA).parquet(firsts_dir)
     balances = spark.read.parquet(balances_path)
-    decisions = credit_decisions_stream(requests, balances, replay_horizon_hours)
+    decisions = credit_decisions_stream(firsts, balances)
 
     def sink(batch, batch_id):
         out = batch.withColumn("stream_batch", F.lit(batch_id).cast("bigint"))
