@@ -396,3 +396,63 @@ def fraud_rate_by_mcc(tx: DataFrame, labels: DataFrame, merchants: DataFrame) ->
     return share.join(m, share.mcc.cast("bigint") == m.merchant_id, "left").select(
         "mcc", "description", "labelled", "fraudulent", "fraud_rate"
     )
+
+
+# --- further fraud and spending signals ------------------------------------------
+
+def expired_card_transactions(tx: DataFrame, cards: DataFrame) -> DataFrame:
+    """Transactions dated after the last day of their card's expiry month.
+
+    A card is valid through the end of the month it expires in; later charges
+    point at stale card data or misuse. Cards without an expiry never match.
+    """
+    c = cards.where(F.col("expires").isNotNull()).select(F.col("id").alias("card_id"), "expires")
+    t = tx.where(F.col("card_id").isNotNull()).select(
+        "transaction_id", "transaction_date", "card_id", "amount")
+    return t.join(c, "card_id", "inner").where(
+        F.col("transaction_date") > F.last_day("expires")
+    ).select("transaction_id", "transaction_date", "card_id", "expires", "amount")
+
+
+def dark_web_card_fraud(tx: DataFrame, labels: DataFrame, cards: DataFrame) -> DataFrame:
+    """Fraud share of labelled transactions by the card's dark-web flag and card type.
+
+    Labelled transactions are first counted per card, so the join with cards
+    moves one row per card rather than one per transaction.
+    """
+    per_card = (
+        _labelled(tx.where(F.col("card_id").isNotNull()), labels, [FRAUD, NOT_FRAUD], ["card_id"])
+        .groupBy("card_id")
+        .agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("fraud_label") == FRAUD).alias("fraudulent"))
+    )
+    c = cards.select(F.col("id").alias("card_id"), "card_on_dark_web", "card_type")
+    return (
+        per_card.join(c, "card_id", "inner")
+        .groupBy("card_on_dark_web", "card_type")
+        .agg(F.sum("labelled").cast("bigint").alias("labelled"),
+             F.sum("fraudulent").cast("bigint").alias("fraudulent"))
+        .withColumn("fraud_rate", F.col("fraudulent").cast("double") / F.col("labelled").cast("double"))
+    )
+
+
+def refund_volume_by_month(tx: DataFrame) -> DataFrame:
+    """Refunds (negative amounts) per calendar month: count, total and share of all volume.
+
+    refund_share = refunded amount / absolute total of all amounts that month,
+    NULL when the month has no non-NULL amount. Months without a refund show 0.
+    """
+    amount = F.col("amount")
+    return (
+        tx.groupBy(F.trunc("transaction_date", "month").alias("month"))
+        .agg(
+            F.count_if(amount < 0).alias("refunds"),
+            F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0)).cast(MONEY_SUM).alias("refunded"),
+            F.sum(F.abs(amount)).cast(MONEY_SUM).alias("gross"),
+        )
+        .select(
+            "month", "refunds", "refunded",
+            (F.col("refunded").cast("double") / F.nullif(F.col("gross"), F.lit(0)).cast("double"))
+            .alias("refund_share"),
+        )
+        .orderBy("month")
+    )

@@ -191,3 +191,18 @@ def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 def check_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = lambda n: read_raw(spark, raw_dir, n)
     return checks.check_domains(r("card_users"), r("card_accounts"), r("card_txns"), _t(spark, raw_dir).fraud_labels)
+
+
+# further signals
+def expired_card_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _t(spark, raw_dir)
+    return reports.expired_card_transactions(t.transactions, t.cards)
+
+
+def dark_web_card_fraud(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _t(spark, raw_dir)
+    return reports.dark_web_card_fraud(t.transactions, t.fraud_labels, t.cards)
+
+
+def refund_volume_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.refund_volume_by_month(_t(spark, raw_dir).transactions)
