@@ -9,6 +9,7 @@ result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -144,8 +145,13 @@ def load_all_tables_to(spark: SparkSession, raw_dir: str, warehouse: str, reject
     rows_rejected.
     """
     staging = f"{warehouse}/_staging"
-    results = [INGESTS[name](spark, raw_dir, staging) for name in TABLE_ORDER]
-    write_integrity_report(spark, raw_dir, f"{staging}/violations", reject_path=reject_path)
+    # The five ingests and the integrity checks are independent Spark jobs;
+    # submitting them from threads lets the cluster run them side by side.
+    with ThreadPoolExecutor(max_workers=len(TABLE_ORDER) + 1) as pool:
+        futures = [pool.submit(INGESTS[name], spark, raw_dir, staging) for name in TABLE_ORDER]
+        report = pool.submit(write_integrity_report, spark, raw_dir, f"{staging}/violations", reject_path)
+        results = [f.result() for f in futures]
+        report.result()
     for r in results:
         publish(spark, r.table_path, f"{warehouse}/{r.table}")
     publish(spark, f"{staging}/violations", f"{warehouse}/violations")
