@@ -456,3 +456,54 @@ def refund_volume_by_month(tx: DataFrame) -> DataFrame:
         )
         .orderBy("month")
     )
+
+
+def merchant_fraud_hotspots(tx: DataFrame, labels: DataFrame, min_labelled: int = 20,
+                            min_lift: float = 3.0) -> DataFrame:
+    """Merchants whose fraud share stands out against their category.
+
+    Over labelled transactions ('Yes' or 'No'): for each (merchant_id, mcc)
+    with at least `min_labelled` labelled transactions and one fraud, lift is
+    its fraud share divided by the share of its category code. Rows with lift
+    at least `min_lift` are returned, highest lift first. Both shares come from
+    partial aggregates, so a merchant holding many rows never skews a join.
+    """
+    joined = _labelled(tx, labels, [FRAUD, NOT_FRAUD], ["merchant_id", "mcc"])
+    is_fraud = F.col("fraud_label") == FRAUD
+    per_merchant = joined.groupBy("merchant_id", "mcc").agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if(is_fraud).alias("fraudulent"))
+    per_category = per_merchant.groupBy(F.col("mcc").alias("_category")).agg(
+        (F.sum("fraudulent").cast("double") / F.sum("labelled").cast("double")).alias("category_fraud_rate"))
+    rate = F.col("fraudulent").cast("double") / F.col("labelled").cast("double")
+    return (
+        per_merchant.where((F.col("labelled") >= min_labelled) & (F.col("fraudulent") > 0))
+        .join(per_category, F.col("mcc").eqNullSafe(F.col("_category")), "inner")
+        .select("merchant_id", "mcc", "labelled", "fraudulent", rate.alias("fraud_rate"),
+                "category_fraud_rate", (rate / F.col("category_fraud_rate")).alias("lift"))
+        .where(F.col("lift") >= min_lift)
+        .orderBy(F.col("lift").desc(), F.col("merchant_id").asc())
+    )
+
+
+def credit_decisions_summary(decisions: DataFrame, requests: DataFrame, cards: DataFrame) -> DataFrame:
+    """Accepted and declined charges per transaction date and card type.
+
+    `decisions` are credit decisions (request_id, accepted, amount); dates come
+    from the first arrival of each request; requests without a known card
+    fall under card type 'unknown'.
+    """
+    from cardledger.operators.credit import first_arrivals
+
+    dates = first_arrivals(requests).select("request_id", "transaction_date", "card_id")
+    c = cards.select(F.col("id").alias("card_id"), "card_type")
+    return (
+        decisions.select("request_id", "accepted", "amount")
+        .join(dates, "request_id", "inner")
+        .join(c, "card_id", "left")
+        .groupBy("transaction_date", F.coalesce("card_type", F.lit("unknown")).alias("card_type"))
+        .agg(F.count_if(F.col("accepted")).alias("accepted"),
+             F.count_if(~F.col("accepted")).alias("declined"),
+             F.coalesce(F.sum(F.when(~F.col("accepted"), F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
+             .alias("declined_amount"))
+        .orderBy("transaction_date", "card_type")
+    )

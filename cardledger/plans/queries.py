@@ -206,3 +206,16 @@ def dark_web_card_fraud(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refund_volume_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.refund_volume_by_month(_t(spark, raw_dir).transactions)
+
+
+def merchant_fraud_hotspots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _t(spark, raw_dir)
+    return reports.merchant_fraud_hotspots(t.transactions, t.fraud_labels)
+
+
+def credit_decisions_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from cardledger.operators import credit
+
+    t = _t(spark, raw_dir)
+    decisions = credit.credit_limit_replay(t.charge_requests, t.transactions, t.cards)
+    return reports.credit_decisions_summary(decisions, t.charge_requests, t.cards)
