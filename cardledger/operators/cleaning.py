@@ -30,14 +30,7 @@ from cardledger.functions import (
     timestamp_text_date,
     whole_money,
 )
-from cardledger.schemas import (
-    CARDS,
-    FIRST_PARTITION_YEAR,
-    FRAUD_LABELS,
-    MERCHANTS,
-    TRANSACTIONS,
-    USERS,
-)
+from cardledger.schemas import FIRST_PARTITION_YEAR, TABLE_SCHEMAS
 from cardledger.sources.documents import code_entries, label_entries
 
 REASONS = [
@@ -66,6 +59,21 @@ REPEAT_REASONS = {
 SUPERSEDED_REASONS = {"superseded_in_document", "superseded"}
 
 
+def conform_table(df: DataFrame, table_name: str) -> DataFrame:
+    """Shape a frame as the declared table: its column names, order and types.
+
+    Columns missing from the frame are NULL; extra columns are dropped.
+    """
+    present = set(df.columns)
+    return df.select(
+        *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in TABLE_SCHEMAS[table_name].fields]
+    )
+
+
+STATE_AND_ZIP_FILLS = {"merchant_state": "No State", "zip": "No zip"}
+
+
 def _first_failure(*checks: tuple[Column, str]) -> Column:
     """Name of the first failing check, NULL when all pass (a NULL test passes)."""
     out = None
@@ -119,20 +127,13 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
 
 def transactions_table(classified: DataFrame) -> DataFrame:
     """Loaded rows of `classify_transactions` in the transactions table layout."""
-    return classified.where(F.col("reason").isNull()).select(
-        F.col("id").alias("transaction_id"),
-        "transaction_date",
-        "client_id",
-        "card_id",
-        F.col("amount_value").alias("amount"),
-        "use_chip",
-        "merchant_id",
-        "merchant_city",
-        F.coalesce("merchant_state", F.lit("No State")).alias("merchant_state"),
-        F.coalesce("zip", F.lit("No zip")).alias("zip"),
-        "mcc",
-        "partition_year",
-    ).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields])
+    loaded = (
+        classified.where(F.col("reason").isNull())
+        .drop("errors", "amount")
+        .withColumnsRenamed({"id": "transaction_id", "amount_value": "amount"})
+        .fillna(STATE_AND_ZIP_FILLS)
+    )
+    return conform_table(loaded, "transactions")
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -162,12 +163,7 @@ def classify_users(raw: DataFrame) -> DataFrame:
 
 def users_table(classified: DataFrame) -> DataFrame:
     loaded = classified.where(F.col("reason").isNull())
-    return loaded.select(
-        *[
-            (whole_money(f.name) if f.name in USER_MONEY else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in USERS.fields
-        ]
-    )
+    return conform_table(loaded.withColumns({c: whole_money(c) for c in USER_MONEY}), "users")
 
 
 def clean_users(raw: DataFrame) -> DataFrame:
@@ -210,16 +206,10 @@ def classify_cards(raw: DataFrame) -> DataFrame:
 
 
 def cards_table(classified: DataFrame) -> DataFrame:
-    loaded = classified.where(F.col("reason").isNull())
-
-    def value(name):
-        if name == "credit_limit":
-            return whole_money(name)
-        if name in CARD_MONTHS:
-            return month_start(name)
-        return F.col(name)
-
-    return loaded.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in CARDS.fields])
+    loaded = classified.where(F.col("reason").isNull()).withColumns(
+        {"credit_limit": whole_money("credit_limit"), **{c: month_start(c) for c in CARD_MONTHS}}
+    )
+    return conform_table(loaded, "cards")
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
@@ -255,9 +245,7 @@ def classify_labels(batches: DataFrame) -> DataFrame:
 
 
 def labels_table(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FRAUD_LABELS.fields]
-    )
+    return conform_table(classified.where(F.col("reason").isNull()), "fraud_labels")
 
 
 def clean_labels(batches: DataFrame) -> DataFrame:
@@ -291,9 +279,7 @@ def classify_codes(files: DataFrame) -> DataFrame:
 
 
 def merchants_table(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MERCHANTS.fields]
-    )
+    return conform_table(classified.where(F.col("reason").isNull()), "merchants")
 
 
 def clean_codes(files: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions import padded_month_name, partition_year
+from cardledger.functions import padded_month_name
 from cardledger.schemas import MONEY_SUM, OPEN_PARTITION_YEAR
 
 FRAUD = "Yes"

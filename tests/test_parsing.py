@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cardledger.functions import (
     decimal_money, integer_key, is_decimal_money, is_month_text, is_timestamp_text, is_whole_money,
