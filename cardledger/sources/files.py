@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardledger.schemas import RAW_SCHEMAS
 
@@ -17,12 +18,16 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
     """Read the raw export `name` from `raw_dir` with its declared schema.
 
     Parquet exports are read as `<raw_dir>/<name>.parquet`, CSV exports as
-    `<raw_dir>/<name>.csv`. Columns are projected in declared order so later
-    column pruning still reaches the scan.
+    `<raw_dir>/<name>.csv`. A CSV is read with an all-text schema and each
+    typed column is converted explicitly (NULL where the text is not a
+    number), so nothing is inferred. Columns are projected in declared order
+    so later column pruning still reaches the scan.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "csv":
-        return csv_scan(spark, f"{raw_dir}/{name}.csv", schema)
+        text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+        df = csv_scan(spark, f"{raw_dir}/{name}.csv", text)
+        return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     df = spark.read.parquet(f"{raw_dir}/{name}.parquet")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

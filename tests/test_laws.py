@@ -81,3 +81,22 @@ def test_snapshot_changes_only_on_refresh(spark, scratch):
     assert table_scan(spark, path).first().total_transaction == 1
     layout.refresh_snapshot(spark, more, path)
     assert table_scan(spark, path).first().total_transaction == 2
+
+
+def test_raw_export_reads_the_same_from_csv(spark, data_root, scratch):
+    from cardledger.sources import read_raw
+
+    parquet = read_raw(spark, f"{data_root}/odd", "card_txns")
+    csv_sink(parquet, f"{scratch}/card_txns.csv")
+    back = read_raw(spark, scratch, "card_txns", fmt="csv")
+    assert back.schema == parquet.schema
+    assert _same_multiset(parquet, back)
+
+
+def test_cleaned_csv_matches_the_table(spark, data_root):
+    from cardledger.plans.ingest import ingest_cards_to
+    from cardledger.schemas import CARDS
+
+    run = new_run_dir(spark, "law-test")
+    r = ingest_cards_to(spark, f"{data_root}/odd", run)
+    assert _same_multiset(table_scan(spark, r.table_path), csv_scan(spark, r.csv_path, CARDS))
