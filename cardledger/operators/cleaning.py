@@ -83,18 +83,30 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _distinct_rows(raw: DataFrame, cluster_by: str) -> DataFrame:
+def _distinct_rows(raw: DataFrame) -> DataFrame:
     """Fold exact repeats into one row with `n_copies`.
 
-    Hash-partitioning on the key first lets the de-duplication and the key
-    checks that follow share one shuffle.
+    A plain aggregation: copies collapse map-side before the shuffle, so even
+    a row repeated across a third of the input costs one row per map task.
     """
-    return raw.repartition(cluster_by).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-def _conflicts(valid: Column, *keys: str) -> Column:
-    """Number of valid rows sharing the given key values."""
-    return F.sum(F.when(valid, 1).otherwise(0)).over(Window.partitionBy(*keys))
+def _flag_conflicts(staged: DataFrame, valid: Column, keys, flag: str) -> DataFrame:
+    """Add boolean `flag`: true where more than one valid row shares the key values.
+
+    Key counts are partial aggregates (a hot key costs one row per map task);
+    the few conflicting keys are joined back, which adaptive execution turns
+    into a broadcast when their measured size is small and splits when skewed.
+    """
+    counts = (
+        staged.where(valid)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(*keys, F.lit(True).alias(flag))
+    )
+    return staged.join(counts, list(keys), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # --- transactions -----------------------------------------------------------------
@@ -106,7 +118,7 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     2010-01-01 and its amount is NULL or signed dollars. Different valid rows
     sharing an id within one yearly partition are all rejected as repeated_key.
     """
-    rows = _distinct_rows(raw, "id")
+    rows = _distinct_rows(raw)
     tdate = timestamp_text_date("date")
     staged = rows.select(
         *rows.columns,
@@ -118,11 +130,11 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
             (F.col("amount").isNotNull() & ~is_decimal_money("amount"), "bad_amount"),
         ).alias("row_reason"),
     ).withColumn("partition_year", partition_year("transaction_date"))
-    key_rows = _conflicts(F.col("row_reason").isNull(), "id", "partition_year")
-    return staged.withColumn(
+    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id", "partition_year"], "_conflict")
+    return flagged.withColumn(
         "reason",
-        F.coalesce(F.col("row_reason"), F.when(key_rows > 1, F.lit("repeated_key"))),
-    ).drop("row_reason")
+        F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key"))),
+    ).drop("row_reason", "_conflict")
 
 
 def transactions_table(classified: DataFrame) -> DataFrame:
@@ -149,16 +161,16 @@ USER_MONEY = ["per_capita_income", "yearly_income", "total_debt"]
 
 def classify_users(raw: DataFrame) -> DataFrame:
     """Classify distinct raw user rows: money text must be signed whole dollars."""
-    rows = _distinct_rows(raw, "id")
+    rows = _distinct_rows(raw)
     bad_money = None
     for c in USER_MONEY:
         bad = F.col(c).isNotNull() & ~is_whole_money(c)
         bad_money = bad if bad_money is None else (bad_money | bad)
     staged = rows.withColumn("row_reason", _first_failure((bad_money, "bad_money")))
-    key_rows = _conflicts(F.col("row_reason").isNull(), "id")
-    return staged.withColumn(
-        "reason", F.coalesce(F.col("row_reason"), F.when(key_rows > 1, F.lit("repeated_key")))
-    ).drop("row_reason")
+    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id"], "_conflict")
+    return flagged.withColumn(
+        "reason", F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key")))
+    ).drop("row_reason", "_conflict")
 
 
 def users_table(classified: DataFrame) -> DataFrame:
@@ -181,7 +193,7 @@ def classify_cards(raw: DataFrame) -> DataFrame:
     Checks run in order; each set-based check (shared card number, then shared
     id) considers only rows that passed the checks before it.
     """
-    rows = _distinct_rows(raw, "id")
+    rows = _distinct_rows(raw)
     bad_month = None
     for c in CARD_MONTHS:
         bad = F.col(c).isNotNull() & ~is_month_text(c)
@@ -194,15 +206,15 @@ def classify_cards(raw: DataFrame) -> DataFrame:
             (F.col("card_number").isNull(), "null_card_number"),
         ),
     )
-    shared_number = _conflicts(F.col("row_reason").isNull(), "card_number")
+    staged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["card_number"], "_shared")
     staged = staged.withColumn(
         "row_reason",
-        F.coalesce(F.col("row_reason"), F.when(shared_number > 1, F.lit("repeated_card_number"))),
-    )
-    key_rows = _conflicts(F.col("row_reason").isNull(), "id")
-    return staged.withColumn(
-        "reason", F.coalesce(F.col("row_reason"), F.when(key_rows > 1, F.lit("repeated_key")))
-    ).drop("row_reason")
+        F.coalesce(F.col("row_reason"), F.when(F.col("_shared"), F.lit("repeated_card_number"))),
+    ).drop("_shared")
+    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id"], "_conflict")
+    return flagged.withColumn(
+        "reason", F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key")))
+    ).drop("row_reason", "_conflict")
 
 
 def cards_table(classified: DataFrame) -> DataFrame:
@@ -224,19 +236,25 @@ def classify_labels(batches: DataFrame) -> DataFrame:
     Keys must be integers. Within a document the last occurrence of an id
     wins (earlier ones are `superseded_in_document`); across documents the
     earliest by (received_at, batch_id) wins and later deliveries are
-    `repeated_key`. Entries with a bad key bypass the shuffle by id, so they
-    never form one hot NULL group.
+    `repeated_key`.
+
+    Entries are first reduced to one row per (id, document), a group no larger
+    than one document. The winning document per id is chosen over those
+    rows, so an id delivered very often costs one row per delivery, not one
+    per entry. Entries with a bad key never enter the shuffle by id.
     """
     entries = label_entries(batches).withColumn("transaction_id", integer_key("key"))
-    ordered = Window.partitionBy("transaction_id").orderBy(
-        F.col("received_at"), F.col("batch_id"), F.col("pos").desc()
+    good = entries.where(F.col("transaction_id").isNotNull())
+    per_doc = good.groupBy("transaction_id", "batch_id", "received_at").agg(F.max("pos").alias("last_pos"))
+    by_arrival = Window.partitionBy("transaction_id").orderBy("received_at", "batch_id")
+    per_doc = per_doc.select(
+        "transaction_id", "batch_id", "last_pos",
+        (F.row_number().over(by_arrival) == 1).alias("winning_doc"),
     )
-    last_in_doc = F.max("pos").over(Window.partitionBy("transaction_id", "batch_id"))
-    good = entries.where(F.col("transaction_id").isNotNull()).repartition("transaction_id")
-    ranked = good.select(
+    ranked = good.join(per_doc, ["transaction_id", "batch_id"], "inner").select(
         *entries.columns,
-        F.when(F.row_number().over(ordered) == 1, F.lit(None))
-        .when(F.col("pos") < last_in_doc, F.lit("superseded_in_document"))
+        F.when(F.col("pos") < F.col("last_pos"), F.lit("superseded_in_document"))
+        .when(F.col("winning_doc"), F.lit(None))
         .otherwise(F.lit("repeated_key"))
         .alias("reason"),
     )
