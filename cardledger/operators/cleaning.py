@@ -99,14 +99,27 @@ def _flag_conflicts(staged: DataFrame, valid: Column, keys, flag: str) -> DataFr
     the few conflicting keys are joined back, which adaptive execution turns
     into a broadcast when their measured size is small and splits when skewed.
     """
+    aliases = [f"_key{i}" for i in range(len(keys))]
+    # Counting valid rows with a conditional sum, rather than filtering first,
+    # leaves this side's input identical to the main side's, so Spark runs the
+    # de-duplication stage once and reuses it.
     counts = (
-        staged.where(valid)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        staged.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)])
+        .agg(F.sum(F.when(valid, 1).otherwise(0)).alias("_n"))
         .where(F.col("_n") > 1)
-        .select(*keys, F.lit(True).alias(flag))
+        .select(*aliases, F.lit(True).alias(flag))
+    )
+    # Null-safe equality groups NULL keys together, as the counts do, and adds
+    # no inferred NOT NULL filter, so both sides share the same upstream stage.
+    cond = None
+    for k, a in zip(keys, aliases):
+        c = F.col(k).eqNullSafe(F.col(a))
+        cond = c if cond is None else (cond & c)
+    return (
+        staged.join(counts, cond, "left")
+        .drop(*aliases)
+        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     )
-    return staged.join(counts, list(keys), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 # --- transactions -----------------------------------------------------------------

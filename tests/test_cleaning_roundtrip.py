@@ -96,3 +96,16 @@ def test_codes_round_trip(spark):
     table = {r.merchant_id: r.description for r in cleaning.merchants_table(classified).collect()}
     assert table == {5411: "Supermarkets", 5812: "Café — restaurants"}
     assert {r.code for r in cleaning.rejected_units(classified).collect()} == {"abc"}
+
+
+def test_hot_copies_and_hot_keys(spark):
+    """A row repeated thousands of times and an id shared by many different rows."""
+    base = (1, "2016-01-01 10:00:00", 7, 11, "$5.00", "Chip Transaction", 1, "X", "CA", "1", 1, None)
+    raw = [base] * 5000
+    raw += [(2, "2016-01-01 10:00:00", 7, 11, f"${i}.00", "Chip Transaction", 1, "X", "CA", "1", 1, None)
+            for i in range(3000)]
+    raw += [(3, "2016-01-01 10:00:00", 7, 11, "$1.00", "Chip Transaction", 1, "X", "CA", "1", 1, None)]
+    classified = cleaning.classify_transactions(spark.createDataFrame(raw, RAW_TRANSACTIONS))
+    got = {(r.id, r.reason): (r.units, r.copies) for r in classified.groupBy("id", "reason").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("n_copies").alias("copies")).collect()}
+    assert got == {(1, None): (1, 5000), (2, "repeated_key"): (3000, 3000), (3, None): (1, 1)}

@@ -48,3 +48,16 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     t = Tables.from_raw(spark, f"{data_root}/sf0.001")
     plan = _plan(reports.fraud_ratio(t.fraud_labels))
     assert "ReadSchema: struct<batch_id:bigint,received_at:timestamp_ntz,payload:string>" in plan
+
+
+def test_cleaning_folds_copies_before_its_shuffle(spark, data_root):
+    df = Tables.from_raw(spark, f"{data_root}/sf0.001").transactions.groupBy("partition_year").count()
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The first shuffle over the raw scan carries partial aggregates, and the
+    # de-duplication stage is computed once and reused.
+    lines = plan.splitlines()
+    scan = max(i for i, line in enumerate(lines) if "FileScan parquet" in line and "card_txns" in line)
+    above = [line for line in lines[:scan] if "Exchange" in line or "HashAggregate" in line]
+    assert "HashAggregate" in above[-1]
+    assert "Reused" in plan
