@@ -100,3 +100,16 @@ def test_cleaned_csv_matches_the_table(spark, data_root):
     run = new_run_dir(spark, "law-test")
     r = ingest_cards_to(spark, f"{data_root}/odd", run)
     assert _same_multiset(table_scan(spark, r.table_path), csv_scan(spark, r.csv_path, CARDS))
+
+
+def test_reports_on_published_tables_equal_reports_on_raw(spark, data_root):
+    from cardledger.operators import reports
+
+    raw_dir = f"{data_root}/odd"
+    run = new_run_dir(spark, "law-test")
+    load_all_tables_to(spark, raw_dir, run)
+    stored, raw = Tables.from_warehouse(spark, run), Tables.from_raw(spark, raw_dir)
+    for build in (lambda t: reports.fraud_by_location(t.transactions, t.fraud_labels),
+                  lambda t: reports.card_exposure(t.transactions, t.cards),
+                  lambda t: reports.big_transactions(t.transactions, t.users, t.merchants)):
+        assert _same_multiset(build(stored), build(raw))
