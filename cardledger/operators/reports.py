@@ -505,5 +505,5 @@ def credit_decisions_summary(decisions: DataFrame, requests: DataFrame, cards: D
              F.count_if(~F.col("accepted")).alias("declined"),
              F.coalesce(F.sum(F.when(~F.col("accepted"), F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
              .alias("declined_amount"))
-        .orderBy("transaction_date", "card_type")
+        .orderBy(F.col("transaction_date").asc_nulls_last(), F.col("card_type").asc_nulls_last())
     )
