@@ -16,14 +16,17 @@ from cardledger.sources import read_raw, table_scan
 
 
 class Tables:
-    def __init__(self, spark: SparkSession, raw_dir: str | None = None, warehouse: str | None = None):
+    def __init__(self, spark: SparkSession, raw_dir: str | None = None, warehouse: str | None = None,
+                 raw_format: str = "parquet"):
         self.spark = spark
         self.raw_dir = raw_dir
         self.warehouse = warehouse
+        self.raw_format = raw_format
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, raw_dir: str) -> "Tables":
-        return cls(spark, raw_dir=raw_dir)
+    def from_raw(cls, spark: SparkSession, raw_dir: str, raw_format: str = "parquet") -> "Tables":
+        """Clean the exports in `raw_dir` on the fly (`raw_format` is parquet or csv)."""
+        return cls(spark, raw_dir=raw_dir, raw_format=raw_format)
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse: str) -> "Tables":
@@ -32,7 +35,7 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         if self.raw_dir is None:
             raise ValueError("these tables were opened without raw exports")
-        return read_raw(self.spark, self.raw_dir, name)
+        return read_raw(self.spark, self.raw_dir, name, fmt=self.raw_format)
 
     def _stored(self, name: str) -> DataFrame:
         return table_scan(self.spark, f"{self.warehouse}/{name}")
