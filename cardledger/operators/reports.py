@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import padded_month_name
@@ -507,3 +507,58 @@ def credit_decisions_summary(decisions: DataFrame, requests: DataFrame, cards: D
              .alias("declined_amount"))
         .orderBy(F.col("transaction_date").asc_nulls_last(), F.col("card_type").asc_nulls_last())
     )
+
+
+def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charges: int = 3) -> DataFrame:
+    """Charges whose card made at least `min_charges` charges in the trailing window.
+
+    `loaded_rows` are loaded raw transactions (with the `yyyy-MM-dd HH:mm:ss`
+    text in `date`). For a charge at time t the count covers charges of the
+    same card in (t - window, t], the charge itself and same-second charges
+    included. Charges are bucketed by window length: the count is the number
+    of the bucket's charges up to t plus the previous bucket's charges after
+    t - window. Both come from one ordered window over the union of the
+    bucket's charges (at t), its query points (at t - window) and the previous
+    bucket's charges, partitioned by (card, bucket). No partition spans more
+    than two buckets of one card, no pairs are formed, and the final grouping
+    reuses the window's partitioning, so the report needs one shuffle.
+    """
+    text = F.trim(F.col("date"))
+    secs = (
+        F.datediff(F.to_date(F.substring(text, 1, 10)), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+        + F.substring(text, 12, 2).cast("bigint") * 3600
+        + F.substring(text, 15, 2).cast("bigint") * 60
+        + F.substring(text, 18, 2).cast("bigint")
+    )
+    w = int(window_seconds)
+    charges = loaded_rows.where(F.col("card_id").isNotNull()).select(
+        F.col("id").alias("transaction_id"), "card_id", "partition_year", secs.alias("t"),
+        F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")).alias("charged_at"),
+    ).withColumn("bucket", F.floor(F.col("t") / F.lit(w)).cast("bigint"))
+    keep = ["card_id", "bucket", "transaction_id", "partition_year", "charged_at"]
+    own = charges.select(*keep, F.col("t").alias("k"), F.lit("own").alias("role"))
+    probe = charges.select(*keep, (F.col("t") - F.lit(w)).alias("k"), F.lit("probe").alias("role"))
+    previous = charges.select(
+        "card_id", (F.col("bucket") + 1).alias("bucket"), F.lit(None).cast("bigint").alias("transaction_id"),
+        F.lit(None).cast("int").alias("partition_year"), F.lit(None).cast("timestamp_ntz").alias("charged_at"),
+        F.col("t").alias("k"), F.lit("previous").alias("role"),
+    )
+    upto = Window.partitionBy("card_id", "bucket").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("card_id", "bucket")
+    is_prev = (F.col("role") == "previous").cast("int")
+    is_own = (F.col("role") == "own").cast("int")
+    marked = own.unionByName(probe).unionByName(previous).select(
+        "*",
+        F.sum(is_own).over(upto).alias("own_upto"),
+        F.sum(is_prev).over(upto).alias("prev_upto"),
+        F.sum(is_prev).over(whole).alias("prev_total"),
+    ).where(F.col("role") != "previous")
+    counts = marked.groupBy("card_id", "bucket", "transaction_id", "partition_year").agg(
+        F.max("charged_at").alias("charged_at"),
+        F.max(F.when(F.col("role") == "own", F.col("own_upto"))).alias("in_bucket"),
+        F.max(F.when(F.col("role") == "probe", F.col("prev_total") - F.col("prev_upto"))).alias("in_previous"),
+    )
+    return counts.select(
+        "card_id", "transaction_id", "partition_year", "charged_at",
+        (F.col("in_bucket") + F.col("in_previous")).cast("bigint").alias("charges_in_window"),
+    ).where(F.col("charges_in_window") >= min_charges)

@@ -219,3 +219,11 @@ def credit_decisions_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = _t(spark, raw_dir)
     decisions = credit.credit_limit_replay(t.charge_requests, t.transactions, t.cards)
     return reports.credit_decisions_summary(decisions, t.charge_requests, t.cards)
+
+
+def card_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Charges made while their card had at least three charges within the trailing hour."""
+    from pyspark.sql import functions as F
+
+    loaded = _t(spark, raw_dir).transactions_classified.where(F.col("reason").isNull())
+    return reports.card_velocity(loaded, 3600, 3)

@@ -37,3 +37,25 @@ def test_sql_functions_equal_operators(spark, data_root):
     via_df = sorted(tuple(r) for r in reports.user_monthly_summary(t.transactions, uid).collect())
     assert via_sql == via_df
     assert spark.sql("SELECT count(*) FROM wealthy_customers").first()[0] == t.users.count()
+
+
+def test_card_velocity_equals_brute_force(spark):
+    """Trailing-window counts against a plain double loop, on made-up charge times."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(3)
+    t0 = dt.datetime(2016, 3, 1)
+    rows = []
+    for i in range(400):
+        card = 1 if i % 2 else rng.randint(2, 4)  # card 1 is hot
+        at = t0 + dt.timedelta(seconds=rng.choice([rng.randint(0, 30_000), 3600, 7200, 7199, 10_800]))
+        rows.append((i, at.strftime("%Y-%m-%d %H:%M:%S"), card, 2016))
+    loaded = spark.createDataFrame(rows, "id long, date string, card_id long, partition_year int")
+    got = {r.transaction_id: r.charges_in_window for r in reports.card_velocity(loaded, 3600, 1).collect()}
+    times = {i: dt.datetime.strptime(d, "%Y-%m-%d %H:%M:%S") for i, d, _, _ in rows}
+    expected = {}
+    for i, _, card, _ in rows:
+        expected[i] = sum(1 for j, _, c, _ in rows
+                          if c == card and times[i] - dt.timedelta(hours=1) < times[j] <= times[i])
+    assert got == expected
