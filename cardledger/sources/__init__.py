@@ -7,7 +7,12 @@ from cardledger.sources.files import (
     read_raw,
     table_scan,
 )
-from cardledger.sources.documents import code_entries, label_entries
+from cardledger.sources.documents import (
+    code_entries,
+    label_entries,
+    label_entries_from_large_file,
+    read_json_documents,
+)
 
 __all__ = [
     "append_rows",
@@ -17,4 +22,6 @@ __all__ = [
     "table_scan",
     "code_entries",
     "label_entries",
+    "label_entries_from_large_file",
+    "read_json_documents",
 ]

@@ -27,3 +27,48 @@ def code_entries(files: DataFrame) -> DataFrame:
         "file_id", "published_at", json_object_entries("payload")
     ).select("file_id", "published_at", "pos", F.col("key").alias("code"),
              F.col("value").alias("description"))
+
+
+def read_json_documents(spark, path: str, time_column: str = "received_at", id_column: str = "batch_id"):
+    """Read a folder of JSON files as document rows, one row per file.
+
+    Columns: `id_column` (a stable 64-bit hash of the file path), `time_column`
+    (the file's modification time) and payload (the whole text). This is
+    the shape the label and category-code jobs expect, so files exported by
+    other systems can be cleaned without first being loaded into a table.
+    """
+    df = spark.read.option("wholetext", True).text(path)
+    return df.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias(id_column),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(time_column),
+        F.col("value").alias("payload"),
+    )
+
+
+# One `"key": "label"` (or `"key": null`) entry of the `target` object.
+_ENTRY = r'"([^"]*)"\s*:\s*("([^"]*)"|null)'
+
+
+def label_entries_from_large_file(spark, path: str, received_at=None, batch_id: int = 0):
+    """Entries of one very large label document, read in parallel.
+
+    The file is split on commas into many text records spread over tasks, and
+    each record is matched against one `"key": "label"` entry. Valid only when
+    keys and labels contain no commas or quotes, which holds for transaction
+    ids and Yes/No labels. `monotonically_increasing_id` follows file order
+    across splits, so it serves as the entry position; repeats keep every
+    occurrence for the cleaning rules to resolve.
+    """
+    parts = spark.read.option("lineSep", ",").text(path)
+    entry = parts.select(
+        F.regexp_extract("value", _ENTRY, 1).alias("key"),
+        F.regexp_extract("value", _ENTRY, 2).alias("raw"),
+        F.regexp_extract("value", _ENTRY, 3).alias("label"),
+        F.monotonically_increasing_id().alias("pos"),
+    ).where(F.col("raw") != "")
+    return entry.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(received_at).cast("timestamp_ntz").alias("received_at"),
+        "pos", "key",
+        F.when(F.col("raw") == "null", F.lit(None)).otherwise(F.col("label")).alias("fraud_label"),
+    )

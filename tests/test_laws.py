@@ -113,3 +113,33 @@ def test_reports_on_published_tables_equal_reports_on_raw(spark, data_root):
                   lambda t: reports.card_exposure(t.transactions, t.cards),
                   lambda t: reports.big_transactions(t.transactions, t.users, t.merchants)):
         assert _same_multiset(build(stored), build(raw))
+
+
+def test_json_files_read_like_document_rows(spark, scratch):
+    import json
+    import os
+
+    from cardledger.operators import cleaning
+    from cardledger.sources import label_entries, label_entries_from_large_file, read_json_documents
+
+    # Made-up label documents written as files.
+    os.makedirs(f"{scratch}/labels")
+    entries = {str(7000000 + i): ("Yes" if i % 97 == 0 else "No") for i in range(5000)}
+    with open(f"{scratch}/labels/a.json", "w") as fh:
+        json.dump({"target": entries}, fh)
+    docs = read_json_documents(spark, f"{scratch}/labels")
+    assert docs.count() == 1
+    table = cleaning.labels_table(cleaning.classify_labels(docs))
+    assert {(int(k), v) for k, v in entries.items()} == {tuple(r) for r in table.collect()}
+
+    # The split scan of one large file yields the same entries in the same order.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        big = label_entries_from_large_file(spark, f"{scratch}/labels/a.json")
+        assert big.rdd.getNumPartitions() > 1
+        assert [(r.key, r.fraud_label) for r in big.orderBy("pos").collect()] == list(entries.items())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    via_rows = label_entries(docs).orderBy("pos").select("key", "fraud_label").collect()
+    assert [tuple(r) for r in via_rows] == list(entries.items())
