@@ -17,6 +17,7 @@ def _same_multiset(a, b):
 
 
 def test_csv_round_trip_keeps_quotes_commas_and_spaces(spark, scratch):
+    # Made-up code descriptions with the awkward characters real files contain.
     rows = [(1, ' "quoted", comma  '), (2, "Café — ok"), (3, None), (4, "  padded  ")]
     df = spark.createDataFrame(rows, "Code long, Description string")
     csv_sink(df, f"{scratch}/codes")
