@@ -144,3 +144,14 @@ def test_json_files_read_like_document_rows(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     via_rows = label_entries(docs).orderBy("pos").select("key", "fraud_label").collect()
     assert [tuple(r) for r in via_rows] == list(entries.items())
+
+
+def test_code_csv_reads_back_with_mcc_column(spark, data_root):
+    from cardledger.plans.ingest import ingest_codes_to, read_code_csv
+
+    run = new_run_dir(spark, "law-test")
+    r = ingest_codes_to(spark, f"{data_root}/odd", run)
+    back = read_code_csv(spark, r.csv_path)
+    assert back.columns == ["Mcc", "Description"]
+    table = table_scan(spark, r.table_path).select(F.col("merchant_id").cast("string"), "description")
+    assert _same_multiset(back, table)
