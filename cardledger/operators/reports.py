@@ -509,20 +509,30 @@ def credit_decisions_summary(decisions: DataFrame, requests: DataFrame, cards: D
     )
 
 
-def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charges: int = 3) -> DataFrame:
+def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charges: int = 3,
+                  sub_buckets: int = 4) -> DataFrame:
     """Charges whose card made at least `min_charges` charges in the trailing window.
 
     `loaded_rows` are loaded raw transactions (with the `yyyy-MM-dd HH:mm:ss`
     text in `date`). For a charge at time t the count covers charges of the
     same card in (t - window, t], the charge itself and same-second charges
-    included. Charges are bucketed by window length: the count is the number
-    of the bucket's charges up to t plus the previous bucket's charges after
-    t - window. Both come from one ordered window over the union of the
-    bucket's charges (at t), its query points (at t - window) and the previous
-    bucket's charges, partitioned by (card, bucket). No partition spans more
-    than two buckets of one card, no pairs are formed, and the final grouping
-    reuses the window's partitioning, so the report needs one shuffle.
+    included.
+
+    Time is cut into slices of window / `sub_buckets` seconds. The window of a
+    charge in slice b spans slices b - m .. b (m = `sub_buckets`): its count is
+    the slice's charges up to t, plus the full totals of slices b - m + 1 ..
+    b - 1 (a small per-card window over pre-aggregated slice totals), plus the
+    charges of slice b - m after t - window. The first and last parts come
+    from one ordered window over (card, slice) holding the slice's charges,
+    their probe points at t - window, and slice b - m's charges re-keyed to b.
+    So no partition holds more than two slices of one card, no pairs are
+    formed, and everything charge-level is shuffled once.
     """
+    w = int(window_seconds)
+    m = int(sub_buckets)
+    if m < 1 or w % m:
+        raise ValueError("window_seconds must be a positive multiple of sub_buckets")
+    size = w // m
     text = F.trim(F.col("date"))
     secs = (
         F.datediff(F.to_date(F.substring(text, 1, 10)), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
@@ -530,16 +540,15 @@ def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charge
         + F.substring(text, 15, 2).cast("bigint") * 60
         + F.substring(text, 18, 2).cast("bigint")
     )
-    w = int(window_seconds)
     charges = loaded_rows.where(F.col("card_id").isNotNull()).select(
         F.col("id").alias("transaction_id"), "card_id", "partition_year", secs.alias("t"),
         F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")).alias("charged_at"),
-    ).withColumn("bucket", F.floor(F.col("t") / F.lit(w)).cast("bigint"))
+    ).withColumn("bucket", F.floor(F.col("t") / F.lit(size)).cast("bigint"))
     keep = ["card_id", "bucket", "transaction_id", "partition_year", "charged_at"]
     own = charges.select(*keep, F.col("t").alias("k"), F.lit("own").alias("role"))
     probe = charges.select(*keep, (F.col("t") - F.lit(w)).alias("k"), F.lit("probe").alias("role"))
     previous = charges.select(
-        "card_id", (F.col("bucket") + 1).alias("bucket"), F.lit(None).cast("bigint").alias("transaction_id"),
+        "card_id", (F.col("bucket") + F.lit(m)).alias("bucket"), F.lit(None).cast("bigint").alias("transaction_id"),
         F.lit(None).cast("int").alias("partition_year"), F.lit(None).cast("timestamp_ntz").alias("charged_at"),
         F.col("t").alias("k"), F.lit("previous").alias("role"),
     )
@@ -558,7 +567,15 @@ def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charge
         F.max(F.when(F.col("role") == "own", F.col("own_upto"))).alias("in_bucket"),
         F.max(F.when(F.col("role") == "probe", F.col("prev_total") - F.col("prev_upto"))).alias("in_previous"),
     )
+    if m > 1:
+        totals = charges.groupBy("card_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
+        between = Window.partitionBy("card_id").orderBy("bucket").rangeBetween(-(m - 1), -1)
+        middle = totals.select("card_id", "bucket", F.coalesce(F.sum("n").over(between), F.lit(0)).alias("middle"))
+        counts = counts.join(middle, ["card_id", "bucket"], "left")
+    else:
+        counts = counts.withColumn("middle", F.lit(0))
     return counts.select(
         "card_id", "transaction_id", "partition_year", "charged_at",
-        (F.col("in_bucket") + F.col("in_previous")).cast("bigint").alias("charges_in_window"),
+        (F.col("in_bucket") + F.col("in_previous") + F.coalesce(F.col("middle"), F.lit(0)))
+        .cast("bigint").alias("charges_in_window"),
     ).where(F.col("charges_in_window") >= min_charges)

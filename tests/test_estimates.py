@@ -52,10 +52,12 @@ def test_card_velocity_equals_brute_force(spark):
         at = t0 + dt.timedelta(seconds=rng.choice([rng.randint(0, 30_000), 3600, 7200, 7199, 10_800]))
         rows.append((i, at.strftime("%Y-%m-%d %H:%M:%S"), card, 2016))
     loaded = spark.createDataFrame(rows, "id long, date string, card_id long, partition_year int")
-    got = {r.transaction_id: r.charges_in_window for r in reports.card_velocity(loaded, 3600, 1).collect()}
     times = {i: dt.datetime.strptime(d, "%Y-%m-%d %H:%M:%S") for i, d, _, _ in rows}
     expected = {}
     for i, _, card, _ in rows:
         expected[i] = sum(1 for j, _, c, _ in rows
                           if c == card and times[i] - dt.timedelta(hours=1) < times[j] <= times[i])
-    assert got == expected
+    for slices in (1, 2, 4, 6):
+        got = {r.transaction_id: r.charges_in_window
+               for r in reports.card_velocity(loaded, 3600, 1, slices).collect()}
+        assert got == expected
