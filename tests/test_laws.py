@@ -155,3 +155,12 @@ def test_code_csv_reads_back_with_mcc_column(spark, data_root):
     assert back.columns == ["Mcc", "Description"]
     table = table_scan(spark, r.table_path).select(F.col("merchant_id").cast("string"), "description")
     assert _same_multiset(back, table)
+
+
+def test_command_line_runs_a_named_query(spark, data_root, scratch):
+    from cardledger.cli import find_query, main
+
+    assert find_query("fraud_by_location").__name__ == "fraud_by_location"
+    assert find_query("load_all_tables").__module__ == "cardledger.plans.ingest"
+    main(["fraud_ratio", f"{data_root}/sf0.001", "--out", f"{scratch}/ratio"])
+    assert table_scan(spark, f"{scratch}/ratio").columns == ["fraudulent", "non_fraudulent", "percentage"]
