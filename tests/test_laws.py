@@ -164,3 +164,33 @@ def test_command_line_runs_a_named_query(spark, data_root, scratch):
     assert find_query("load_all_tables").__module__ == "cardledger.plans.ingest"
     main(["fraud_ratio", f"{data_root}/sf0.001", "--out", f"{scratch}/ratio"])
     assert table_scan(spark, f"{scratch}/ratio").columns == ["fraudulent", "non_fraudulent", "percentage"]
+
+
+def test_integrity_gate_blocks_without_reject_path(spark, data_root):
+    import pytest
+
+    from cardledger.plans.ingest import IntegrityError, write_integrity_report
+
+    run = new_run_dir(spark, "law-test")
+    with pytest.raises(IntegrityError):
+        write_integrity_report(spark, f"{data_root}/odd", f"{run}/violations", reject_path=False)
+    report = write_integrity_report(spark, f"{data_root}/odd", f"{run}/violations-kept", reject_path=True)
+    assert report.where("rule = 'primary_key'").count() > 0
+
+
+def test_failed_migration_leaves_the_old_table(spark, data_root, monkeypatch):
+    import pytest
+
+    run = new_run_dir(spark, "law-test")
+    clean = Tables.from_raw(spark, f"{data_root}/sf0.001").transactions.drop("partition_year")
+    clean.write.parquet(f"{run}/transactions")
+    real = layout.partition_by_year
+
+    def lossy_copy(tx, path):  # a copy that silently loses one row
+        real(tx.where("transaction_id <> (SELECT min(transaction_id) FROM transactions_src)"), path)
+
+    clean.createOrReplaceTempView("transactions_src")
+    monkeypatch.setattr(layout, "partition_by_year", lossy_copy)
+    with pytest.raises(RuntimeError):
+        layout.migrate_table(spark, f"{run}/transactions", f"{run}/transactions", f"{run}/by_year")
+    assert _same_multiset(table_scan(spark, f"{run}/transactions"), clean)
