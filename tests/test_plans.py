@@ -61,3 +61,33 @@ def test_cleaning_folds_copies_before_its_shuffle(spark, data_root):
     above = [line for line in lines[:scan] if "Exchange" in line or "HashAggregate" in line]
     assert "HashAggregate" in above[-1]
     assert "Reused" in plan
+
+
+def _scanned_rows(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    leaves = plan.collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        metrics = leaves.apply(i).metrics()
+        if metrics.contains("numOutputRows"):
+            total += metrics.apply("numOutputRows").value()
+    return total
+
+
+def test_clustered_lookup_skips_most_rows(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from cardledger.plans.layout import cluster_for_lookup
+
+    run = new_run_dir(spark, "plan-test")
+    path = ingest_transactions_to(spark, f"{data_root}/sf0.01", run).table_path
+    cluster_for_lookup(spark, table_scan(spark, path), f"{run}/clustered", files_per_year=16)
+    clustered = table_scan(spark, f"{run}/clustered")
+    total = clustered.count()
+    card = clustered.groupBy("card_id").count().orderBy(F.col("count").desc()).collect()[50].card_id
+    lookup = reports.card_transactions(clustered, card)
+    assert _scanned_rows(lookup) < total / 4
+    assert lookup.count() == table_scan(spark, path).where(F.col("card_id") == card).count()
