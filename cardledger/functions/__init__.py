@@ -9,6 +9,7 @@ from cardledger.functions.parsing import (
     month_start,
     padded_month_name,
     partition_year,
+    strip,
     strip_dollar,
     timestamp_text_date,
     whole_money,
@@ -24,6 +25,7 @@ __all__ = [
     "month_start",
     "padded_month_name",
     "partition_year",
+    "strip",
     "strip_dollar",
     "timestamp_text_date",
     "whole_money",

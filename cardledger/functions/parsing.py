@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardledger.schemas import MONEY, OPEN_PARTITION_YEAR
 
+WHITE_SPACE = " \t\n\r\f\v"
 # Signed whole dollars, and signed dollars with at most two decimals.
 WHOLE_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
@@ -22,14 +23,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Remove surrounding white space: tabs and line breaks as well as spaces."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
+
+
 def strip_dollar(c) -> Column:
     """Remove every '$' and surrounding white space."""
-    return F.trim(F.replace(_col(c), F.lit("$"), F.lit("")))
+    return strip(F.replace(_col(c), F.lit("$"), F.lit("")))
 
 
 def is_decimal_money(c) -> Column:
-    """True where the text is signed dollars with up to two decimals."""
-    return F.regexp_like(strip_dollar(c), F.lit(DECIMAL_PATTERN))
+    """True where the text is signed dollars with up to two decimals that fit the money type."""
+    s = strip_dollar(c)
+    return F.regexp_like(s, F.lit(DECIMAL_PATTERN)) & s.try_cast(MONEY).isNotNull()
 
 
 def decimal_money(c) -> Column:
@@ -55,7 +62,7 @@ def is_timestamp_text(c) -> Column:
     The calendar check uses the date part only, so the result does not depend
     on the session time zone.
     """
-    s = F.trim(_col(c))
+    s = strip(c)
     return F.regexp_like(s, F.lit(TIMESTAMP_PATTERN)) & F.try_to_date(
         F.substring(s, 1, 10), "yyyy-MM-dd"
     ).isNotNull()
@@ -63,7 +70,7 @@ def is_timestamp_text(c) -> Column:
 
 def timestamp_text_date(c) -> Column:
     """Calendar date of a valid `yyyy-MM-dd HH:mm:ss` text."""
-    return F.try_to_date(F.substring(F.trim(_col(c)), 1, 10), "yyyy-MM-dd")
+    return F.try_to_date(F.substring(strip(c), 1, 10), "yyyy-MM-dd")
 
 
 def is_month_text(c) -> Column:

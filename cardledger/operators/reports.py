@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions import padded_month_name
+from cardledger.functions import padded_month_name, strip
 from cardledger.schemas import MONEY_SUM, OPEN_PARTITION_YEAR
 
 FRAUD = "Yes"
@@ -533,7 +533,7 @@ def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charge
     if m < 1 or w % m:
         raise ValueError("window_seconds must be a positive multiple of sub_buckets")
     size = w // m
-    text = F.trim(F.col("date"))
+    text = strip("date")
     secs = (
         F.datediff(F.to_date(F.substring(text, 1, 10)), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
         + F.substring(text, 12, 2).cast("bigint") * 3600

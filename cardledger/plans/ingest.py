@@ -9,6 +9,7 @@ result.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import checks, cleaning
-from cardledger.plans.storage import new_run_dir, publish
+from cardledger.plans.storage import drop_own_path, new_run_dir, publish
 from cardledger.plans.tables import Tables
 from cardledger.sources import csv_sink, read_raw, table_scan
 
@@ -140,21 +141,25 @@ def write_integrity_report(spark: SparkSession, raw_dir: str, path: str, reject_
 def load_all_tables_to(spark: SparkSession, raw_dir: str, warehouse: str, reject_path: bool = True) -> DataFrame:
     """Run the five ingests into staging, check integrity, then publish all five.
 
-    Nothing is published unless every ingest and the integrity gate succeed.
+    Nothing is published unless every ingest and the integrity gate succeed. Each load
+    stages in a folder of its own, which goes in the end, so a failed load can be retried.
+    Rejected units and the cleaned CSV files are published beside the tables.
     Returns one row per table with rows_read, rows_loaded, rows_repeated and
     rows_rejected.
     """
-    staging = f"{warehouse}/_staging"
+    staging = f"{warehouse}/_staging-{uuid.uuid4().hex[:12]}"
     # The five ingests and the integrity checks are independent Spark jobs;
     # submitting them from threads lets the cluster run them side by side.
-    with ThreadPoolExecutor(max_workers=len(TABLE_ORDER) + 1) as pool:
-        futures = [pool.submit(INGESTS[name], spark, raw_dir, staging) for name in TABLE_ORDER]
-        report = pool.submit(write_integrity_report, spark, raw_dir, f"{staging}/violations", reject_path)
-        results = [f.result() for f in futures]
-        report.result()
-    for r in results:
-        publish(spark, r.table_path, f"{warehouse}/{r.table}")
-    publish(spark, f"{staging}/violations", f"{warehouse}/violations")
+    try:
+        with ThreadPoolExecutor(max_workers=len(TABLE_ORDER) + 1) as pool:
+            futures = [pool.submit(INGESTS[name], spark, raw_dir, staging) for name in TABLE_ORDER]
+            report = pool.submit(write_integrity_report, spark, raw_dir, f"{staging}/violations", reject_path)
+            results = [f.result() for f in futures]
+            report.result()
+        for name in [*TABLE_ORDER, "violations", "_quarantine", "_csv"]:
+            publish(spark, f"{staging}/{name}", f"{warehouse}/{name}")
+    finally:
+        drop_own_path(spark, staging)
     counts = results[0].counts
     for r in results[1:]:
         counts = counts.unionByName(r.counts)

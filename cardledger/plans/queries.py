@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import checks, reports
+from cardledger.operators import checks, reports, statements
 from cardledger.plans.tables import Tables
 from cardledger.sources import label_entries, read_raw
 
@@ -227,3 +227,18 @@ def card_velocity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     loaded = _t(spark, raw_dir).transactions_classified.where(F.col("reason").isNull())
     return reports.card_velocity(loaded, 3600, 3)
+
+
+# statements and matches
+def card_statements(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _t(spark, raw_dir)
+    return statements.card_statements(t.transactions, t.cards)
+
+
+def common_purchase_points(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _t(spark, raw_dir)
+    return statements.common_purchase_points(t.transactions, t.fraud_labels)
+
+
+def match_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return statements.match_refunds(_t(spark, raw_dir).transactions_classified.where("reason is null"))

@@ -14,30 +14,11 @@ from cardledger.plans.tables import Tables
 
 VIEWS = ["fraud_transactions", "big_transactions", "wealthy_customers"]
 
-FUNCTIONS = {
-    "get_monthly_summary": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_monthly_summary(user_id BIGINT)
-RETURNS TABLE (client_id BIGINT, month DATE, total_spent DECIMAL(28,2))
-RETURN SELECT client_id, trunc(transaction_date, 'MM') AS month, CAST(sum(amount) AS DECIMAL(28,2))
-       FROM transactions WHERE client_id = user_id
-       GROUP BY client_id, trunc(transaction_date, 'MM')""",
-    "get_profile_summary": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_profile_summary(user_id BIGINT)
-RETURNS TABLE (id BIGINT, gender STRING, address STRING, total_transactions BIGINT,
-               total_amount DECIMAL(28,2))
-RETURN SELECT u.id, u.gender, u.address, count(t.transaction_id), CAST(sum(t.amount) AS DECIMAL(28,2))
-       FROM users u JOIN transactions t ON u.id = t.client_id
-       WHERE u.id = user_id
-       GROUP BY u.id, u.gender, u.address""",
-    "get_card_usage_stats": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_card_usage_stats(card BIGINT)
-RETURNS TABLE (card_id BIGINT, card_type STRING, expires DATE, credit_limit INT,
-               total_transactions BIGINT, total_spent DECIMAL(28,2))
-RETURN SELECT c.id, c.card_type, c.expires, c.credit_limit, count(t.transaction_id),
-              CAST(sum(t.amount) AS DECIMAL(28,2))
-       FROM cards c JOIN transactions t ON c.id = t.card_id
-       WHERE c.id = card
-       GROUP BY c.id, c.card_type, c.expires, c.credit_limit""",
+# Each function selects the rows of one id from the summary of all.
+SUMMARIES = {
+    "get_monthly_summary": ("user_monthly_summary", "client_id"),
+    "get_profile_summary": ("user_profile_summary", "id"),
+    "get_card_usage_stats": ("card_usage_stats", "card_id"),
 }
 
 
@@ -50,9 +31,18 @@ def register_sql_api(spark: SparkSession, tables: Tables) -> list[str]:
     reports.big_transactions(tables.transactions, tables.users, tables.merchants) \
         .createOrReplaceTempView("big_transactions")
     reports.wealthy_customers(tables.users).createOrReplaceTempView("wealthy_customers")
-    for ddl in FUNCTIONS.values():
-        spark.sql(ddl)
-    return VIEWS + list(FUNCTIONS)
+    summaries = {
+        "user_monthly_summary": reports.user_monthly_summary(tables.transactions),
+        "user_profile_summary": reports.user_profile_summary(tables.users, tables.transactions),
+        "card_usage_stats": reports.card_usage_stats(tables.cards, tables.transactions),
+    }
+    for name, (summary, key) in SUMMARIES.items():
+        df = summaries[summary]
+        df.createOrReplaceTempView(summary)
+        columns = ", ".join(f"{c} {t}" for c, t in df.dtypes)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted BIGINT) RETURNS TABLE ({columns}) "
+                  f"RETURN SELECT * FROM {summary} WHERE {key} = wanted")
+    return VIEWS + list(SUMMARIES)
 
 
 def sql_api_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -64,12 +54,8 @@ def sql_api_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables = Tables.from_raw(spark, raw_dir)
     register_sql_api(spark, tables)
     parts = [spark.sql(f"SELECT '{v}' AS name, 'view' AS kind, count(*) AS n_rows FROM {v}") for v in VIEWS]
-    parts.append(spark.sql("SELECT 'get_monthly_summary' AS name, 'function' AS kind, "
-                           "count(DISTINCT client_id) AS n_rows FROM transactions"))
-    parts.append(spark.sql("SELECT 'get_profile_summary' AS name, 'function' AS kind, "
-                           "count(DISTINCT u.id) AS n_rows FROM users u JOIN transactions t ON u.id = t.client_id"))
-    parts.append(spark.sql("SELECT 'get_card_usage_stats' AS name, 'function' AS kind, "
-                           "count(DISTINCT c.id) AS n_rows FROM cards c JOIN transactions t ON c.id = t.card_id"))
+    parts += [spark.sql(f"SELECT '{name}' AS name, 'function' AS kind, count(DISTINCT {key}) AS n_rows FROM {summary}")
+              for name, (summary, key) in SUMMARIES.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

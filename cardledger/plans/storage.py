@@ -50,6 +50,16 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def latest_complete(spark: SparkSession, path: str) -> str:
+    """The last folder below `path`, by name, whose writing job has finished."""
+    fs, p = _fs_path(spark, path)
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
+    for name in names:
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"no complete version below {path}")
+
+
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Move a staged table into place; a previous version is kept beside it."""
     if path_exists(spark, final):

@@ -33,13 +33,13 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet")
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None, null_tokens=None) -> DataFrame:
-    """Read a CSV file with a header.
+    """Read a CSV file with a header. Quoted text may hold line breaks, so one file is one task.
 
     `schema` declares the columns (no inference). `null_tokens` lists extra
     texts that mean a missing value, such as `NA` or `null`; each is turned
     into NULL in every string column.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     if null_tokens:

@@ -1,9 +1,9 @@
 """The credit-limit rule over a stream of charge requests, in two hops.
 
 Hop one (`first_arrivals_stream`) groups requests by request id and passes on
-only the earliest copy of each id, whatever card a replay names; its state
-lives for `replay_horizon_hours` of arrival time after the first copy, on a
-watermark over arrival time (the feed arrives in that order). It writes first arrivals
+only the earliest copy of each id, whatever card a replay names. One marker per
+id stays in the state store for good, so a replay is recognised however late it
+comes, and no request is too late to be judged. First arrivals are written
 through Spark's file sink, whose commit log makes the output exactly-once.
 
 Hop two (`credit_limit_stream`) reads that folder as a stream. Each card's
@@ -40,7 +40,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_CARD_SALT = 16
 
-FIRST_STATE_SCHEMA = "first_at long"
+FIRST_STATE_SCHEMA = "seen boolean"
 BALANCE_STATE_SCHEMA = "spent long"
 
 REQUEST_SCHEMA = (
@@ -69,29 +69,14 @@ def _micros(ts: pd.Series):
 REQUEST_COLUMNS = PASS_COLUMNS[:5] + ["amount"] + PASS_COLUMNS[5:]
 
 
-def _first_arrival_factory(horizon_ms: int):
-    """Emit the earliest copy of a request id once; drop later copies.
-
-    The state expires `horizon_ms` after the first arrival in event time
-    (`arrival_ms`, epoch milliseconds of the arrival), once the watermark
-    passes it.
-    """
-    def first_arrival(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [p for p in pdfs if not p.empty]
-        if not frames or state.exists:
-            return
-        b = pd.concat(frames, ignore_index=True)
-        b = b.sort_values(REQUEST_ORDER, kind="mergesort", na_position="first")
-        first = b.iloc[[0]]
-        first_ms = int(first["arrival_ms"].iloc[0])
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(max(first_ms, state.getCurrentWatermarkMs()) + horizon_ms)
-        yield first[REQUEST_COLUMNS]
-
-    return first_arrival
+def _first_arrival(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the earliest copy of a request id once; drop later copies."""
+    frames = [p for p in pdfs if not p.empty]
+    if not frames or state.exists:
+        return
+    b = pd.concat(frames, ignore_index=True)
+    state.update((True,))
+    yield b.sort_values(REQUEST_ORDER, kind="mergesort", na_position="first").iloc[[0]][REQUEST_COLUMNS]
 
 
 def _decide(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -136,19 +121,11 @@ def first_arrivals_stream(
     output_dir: str,
     checkpoint: str,
     available_now: bool = True,
-    replay_horizon_hours: float = 24.0,
 ) -> StreamingQuery:
     """Hop one: write the first arrival of every request id to `output_dir` (Parquet)."""
     requests = spark.readStream.schema(CHARGE_REQUESTS).parquet(landing_dir)
-    horizon_ms = int(replay_horizon_hours * 3600 * 1000)
-    arrival = F.col("received_at").cast("timestamp")
-    firsts = (
-        requests.withColumn("arrival", arrival)
-        .withColumn("arrival_ms", F.unix_millis(arrival))
-        .withWatermark("arrival", f"{int(replay_horizon_hours * 3600)} seconds")
-        .groupBy("request_id")
-        .applyInPandasWithState(_first_arrival_factory(horizon_ms), REQUEST_SCHEMA, FIRST_STATE_SCHEMA,
-                                "append", GroupStateTimeout.EventTimeTimeout)
+    firsts = requests.groupBy("request_id").applyInPandasWithState(
+        _first_arrival, REQUEST_SCHEMA, FIRST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = firsts.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -1,6 +1,7 @@
 """Round trips and rerun laws of the storage jobs."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def test_append_twice_changes_nothing(spark, data_root):
     layout.append_requests(spark, requests, path)
     once = table_scan(spark, path).count()
     again = layout.append_requests(spark, requests, path)
-    assert again.count() == 0 and table_scan(spark, path).count() == once
+    assert again == 0 and table_scan(spark, path).count() == once
 
 
 def test_fraud_alerts_rerun_adds_nothing(spark, data_root):
@@ -63,6 +64,26 @@ def test_load_counts_add_up(spark, data_root):
         assert table_scan(spark, f"{run}/{name}").count() >= 0
 
 
+def test_second_load_replaces_the_first(spark, data_root):
+    run = new_run_dir(spark, "law-test")
+    once = sorted(load_all_tables_to(spark, f"{data_root}/odd", run).collect())
+    assert sorted(load_all_tables_to(spark, f"{data_root}/odd", run).collect()) == once
+    assert table_scan(spark, f"{run}/_quarantine/transactions").count() > 0
+
+
+def test_every_request_is_appended_or_recorded(spark, data_root):
+    run = new_run_dir(spark, "law-test")
+    raw = f"{data_root}/odd"
+    path = ingest_transactions_to(spark, raw, run).table_path
+    before = table_scan(spark, path).count()
+    requests = Tables.from_raw(spark, raw).charge_requests
+    early = requests.limit(1).withColumns({"request_id": F.lit(-5).cast("long"), "transaction_date": F.lit("2009-12-31").cast("date")})
+    appended = layout.append_requests(spark, requests.union(early), path)
+    assert appended == requests.select("request_id").distinct().count() == table_scan(spark, path).count() - before
+    assert [r.reason for r in table_scan(spark, f"{path}.rejected").collect()] == ["date_before_2010"]
+    assert not [d for d in os.listdir(run.removeprefix("file:")) if ".append-" in d]
+
+
 def test_every_raw_row_is_accounted_for(spark, data_root):
     raw = Tables.from_raw(spark, f"{data_root}/odd")
     classified = raw.transactions_classified
@@ -79,9 +100,11 @@ def test_snapshot_changes_only_on_refresh(spark, scratch):
     layout.refresh_snapshot(spark, tx, path)
     more = tx.union(spark.createDataFrame([(2, dt.date(2015, 2, 1), 7, 1, None, None, None, None, None, None,
                                             None, 2015)], TRANSACTIONS))
-    assert table_scan(spark, path).first().total_transaction == 1
+    opened = layout.read_snapshot(spark, path)
+    assert opened.first().total_transaction == 1
     layout.refresh_snapshot(spark, more, path)
-    assert table_scan(spark, path).first().total_transaction == 2
+    assert layout.read_snapshot(spark, path).first().total_transaction == 2
+    assert opened.first().total_transaction == 1  # who opened the old snapshot can finish
 
 
 def test_raw_export_reads_the_same_from_csv(spark, data_root, scratch):

@@ -12,7 +12,7 @@ from cardledger.functions import (
 
 def test_money(spark):
     rows = [("$12.50",), (" $-77.00",), ("$1,204.00",), ("$12.3.4",), ("12 USD",), ("--",), ("$",),
-            (None,), ("$ 3100",), ("$12k",), ("12.",), ("$9999999999",)]
+            (None,), ("\t$12.75\n",), ("$99999999999999999.00",), ("$ 3100",), ("$12k",), ("12.",), ("$9999999999",)]
     out = spark.createDataFrame(rows, "v string").select(
         "v", is_decimal_money("v").alias("dec_ok"), decimal_money("v").alias("dec"),
         is_whole_money("v").alias("int_ok"), whole_money("v").alias("int")).collect()
@@ -24,6 +24,8 @@ def test_money(spark):
     assert got["$ 3100"] == (True, Decimal("3100.00"), True)
     assert got["12."] == (True, Decimal("12.00"), False)
     assert got["$9999999999"][2] is False  # does not fit an INT
+    assert got["\t$12.75\n"] == (True, Decimal("12.75"), False)
+    assert got["$99999999999999999.00"] == (False, None, False)  # does not fit the money type
     assert got[None][1] is None  # NULL stays NULL; callers test validity only on non-NULL text
 
 
