@@ -25,8 +25,8 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments whose ids a worker keeps.
-_KEPT = 400_000
-_BATCH_CHARACTERS = 4_000_000
+_KEPT = 250_000
+_BATCH_CHARACTERS = 1_000_000
 #: Longer segments, in characters, use a heap.
 _SHORT = 100
 _NEVER = float("inf")
@@ -193,8 +193,8 @@ def decode_encoded(encoded: DataFrame, model_path: str | None = None) -> DataFra
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
             at = 0
-            for part in _runs((i.values.to_numpy().tolist() if i.is_valid else [],) for i in ids):
-                texts = pa.array([decode(row) for row, in part], pa.string())
+            for part in _runs((i.values.to_numpy() if i.is_valid else np.empty(0, np.int32),) for i in ids):
+                texts = pa.array([decode(row.tolist()) for row, in part], pa.string())
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, len(part)).columns, texts], [*batch.schema.names, "text"])
                 at += len(part)
 
