@@ -158,3 +158,12 @@ def test_new_yes_label_raises_one_alert(spark):
     assert [(r.alert_id, r.transaction_id, r.alert_message) for r in got] == [
         (419, 419, "Fraudulent Transaction Detected")]
     assert alerts.fraud_alerts(new, alerts.fraud_alerts(new)).count() == 0
+
+
+def test_fraud_transactions_name_the_customer(spark):
+    day = dt.date(2015, 1, 1)
+    tx = spark.createDataFrame([(1, day, 10, 5, 7), (2, day, 11, 5, 7), (3, day, 12, 5, 8), (4, day, 13, 5, None)],
+                               "transaction_id long, transaction_date date, amount int, card_id long, client_id long")
+    labels = spark.createDataFrame([(1, "Yes"), (2, "yes"), (3, "Yes"), (4, "Yes"), (9, "Yes")], "transaction_id long, fraud_label string")
+    users = spark.createDataFrame([(7, "1 Elm Street")], "id long, address string")
+    assert [tuple(r) for r in reports.fraud_transactions(labels, tx, users).collect()] == [(1, day, 10, 5, 7, "1 Elm Street")]
