@@ -14,7 +14,7 @@ from cardledger.functions.parsing import (
     timestamp_text_date,
     whole_money,
 )
-from cardledger.functions.json_entries import json_object_entries, integer_key
+from cardledger.functions.json_entries import integer_key, is_json_document, json_object_entries
 
 __all__ = [
     "decimal_money",
@@ -31,4 +31,5 @@ __all__ = [
     "whole_money",
     "json_object_entries",
     "integer_key",
+    "is_json_document",
 ]

@@ -22,6 +22,14 @@ def json_object_entries(payload, path=None):
     return F.posexplode(parsed).alias("pos", "key", "value")
 
 
+def is_json_document(payload) -> Column:
+    """Whether a text is one whole, valid JSON object, with nothing before or after it."""
+    col = F.col(payload) if isinstance(payload, str) else payload
+    # As the only element of an array, the text is parsed to its very end.
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(col).isNotNull(), F.lit(False))
+
+
 def integer_key(c) -> Column:
     """Key text as BIGINT where it is an optional minus and digits, else NULL."""
     col = F.col(c) if isinstance(c, str) else c

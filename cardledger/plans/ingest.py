@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from cardledger.operators import checks, cleaning
 from cardledger.plans.storage import drop_own_path, new_run_dir, publish
 from cardledger.plans.tables import Tables
-from cardledger.sources import csv_sink, read_raw, table_scan
+from cardledger.schemas import CHARGE_REQUESTS
+from cardledger.sources import csv_scan, csv_sink, read_raw, table_scan, unreadable_units
 
 TABLE_ORDER = ["users", "cards", "transactions", "fraud_labels", "merchants"]
 
@@ -34,63 +36,65 @@ class IngestResult:
     counts: DataFrame  # one row of load counts, computed before unpersisting
 
 
-def _run_ingest(spark, classified: DataFrame, to_table, table_name: str, out_dir: str,
-                partition_by=None, csv_frame=None) -> IngestResult:
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+def _run_ingest(spark, raw_dir: str, raw_name: str, fmt: str, classify, to_table, table_name: str, out_dir: str,
+                partition_by=(), csv_frame=lambda table: table) -> IngestResult:
+    quarantine_path = f"{out_dir}/_quarantine/{table_name}"
+    n_unreadable = 0
+    if (unreadable := unreadable_units(spark, raw_dir, raw_name, fmt)) is not None:
+        unreadable.write.mode("errorifexists").parquet(f"{quarantine_path}_unreadable")
+        n_unreadable = table_scan(spark, f"{quarantine_path}_unreadable").count()
+    classified = classify(read_raw(spark, raw_dir, raw_name, fmt)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        table = to_table(classified)
         table_path = f"{out_dir}/{table_name}"
-        writer = table.write.mode("errorifexists")
+        table = to_table(classified)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(table_path)
-        quarantine_path = f"{out_dir}/_quarantine/{table_name}"
+            table = table.hint("rebalance", *map(F.col, partition_by))
+        table.write.mode("errorifexists").partitionBy(*partition_by).parquet(table_path)
         cleaning.rejected_units(classified).write.mode("errorifexists").parquet(quarantine_path)
         csv_path = f"{out_dir}/_csv/{table_name}"
-        csv_sink((csv_frame or (lambda t: t))(table_scan(spark, table_path)), csv_path)
-        counts_frame = cleaning.load_counts(classified, table_name)
+        csv_sink(csv_frame(table_scan(spark, table_path)), csv_path)
+        counts_frame = cleaning.load_counts(classified, table_name).withColumns(
+            {c: F.col(c) + F.lit(n_unreadable) for c in ("rows_read", "rows_rejected")})
         counts = spark.createDataFrame(counts_frame.collect(), counts_frame.schema)
     finally:
         classified.unpersist()
     return IngestResult(table_name, table_path, quarantine_path, csv_path, counts)
 
 
-def ingest_transactions_to(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
+def ingest_transactions_to(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> IngestResult:
     """Clean the transaction export into `<out_dir>/transactions`, partitioned by year."""
-    classified = cleaning.classify_transactions(read_raw(spark, raw_dir, "card_txns"))
-    return _run_ingest(spark, classified, cleaning.transactions_table, "transactions", out_dir,
-                       partition_by=["partition_year"])
+    return _run_ingest(spark, raw_dir, "card_txns", fmt, cleaning.classify_transactions, cleaning.transactions_table,
+                       "transactions", out_dir, partition_by=["partition_year"])
 
 
-def ingest_users_to(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
-    classified = cleaning.classify_users(read_raw(spark, raw_dir, "card_users"))
-    return _run_ingest(spark, classified, cleaning.users_table, "users", out_dir)
+def ingest_users_to(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> IngestResult:
+    return _run_ingest(spark, raw_dir, "card_users", fmt, cleaning.classify_users, cleaning.users_table, "users", out_dir)
 
 
-def ingest_cards_to(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
-    classified = cleaning.classify_cards(read_raw(spark, raw_dir, "card_accounts"))
-    return _run_ingest(spark, classified, cleaning.cards_table, "cards", out_dir)
+def ingest_cards_to(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> IngestResult:
+    return _run_ingest(spark, raw_dir, "card_accounts", fmt, cleaning.classify_cards, cleaning.cards_table, "cards", out_dir)
 
 
-def ingest_labels_to(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
+def ingest_labels_to(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> IngestResult:
     """Labels to a table; the CSV keeps the historical header Transaction_id, Fraud_label."""
-    classified = cleaning.classify_labels(read_raw(spark, raw_dir, "label_batches"))
     header = lambda t: t.select(F.col("transaction_id").alias("Transaction_id"),
                                 F.col("fraud_label").alias("Fraud_label"))
-    return _run_ingest(spark, classified, cleaning.labels_table, "fraud_labels", out_dir, csv_frame=header)
+    return _run_ingest(spark, raw_dir, "label_batches", fmt, cleaning.classify_labels, cleaning.labels_table,
+                       "fraud_labels", out_dir, csv_frame=header)
 
 
-def ingest_codes_to(spark: SparkSession, raw_dir: str, out_dir: str) -> IngestResult:
-    """Codes to the merchants table. The CSV is written with header Code, Description,
-    then read back with `Code` renamed to `Mcc`, as the historical files were."""
-    classified = cleaning.classify_codes(read_raw(spark, raw_dir, "mcc_code_files"))
+def ingest_codes_to(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> IngestResult:
+    """Codes to the merchants table. The CSV has the header Code, Description; a second one, in
+    `_csv/mcc_codes`, has `Code` renamed to `Mcc`."""
     header = lambda t: t.select(F.col("merchant_id").alias("Code"), F.col("description").alias("Description"))
-    return _run_ingest(spark, classified, cleaning.merchants_table, "merchants", out_dir, csv_frame=header)
+    result = _run_ingest(spark, raw_dir, "mcc_code_files", fmt, cleaning.classify_codes, cleaning.merchants_table,
+                         "merchants", out_dir, csv_frame=header)
+    csv_sink(read_code_csv(spark, result.csv_path), f"{out_dir}/_csv/mcc_codes")
+    return result
 
 
 def read_code_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read the intermediate code CSV and rename `Code` to `Mcc`."""
-    from cardledger.sources import csv_scan
     return csv_scan(spark, csv_path, "Code string, Description string").withColumnsRenamed({"Code": "Mcc"})
 
 
@@ -103,15 +107,17 @@ INGESTS = {
 }
 
 
-def raw_tables(spark: SparkSession, raw_dir: str) -> dict:
-    names = ["card_users", "card_accounts", "card_txns", "label_batches", "mcc_code_files", "charge_requests"]
-    return {n: read_raw(spark, raw_dir, n) for n in names}
+def raw_tables(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> dict:
+    raw = {n: read_raw(spark, raw_dir, n, fmt) for n in ("card_users", "card_accounts", "card_txns", "label_batches", "mcc_code_files")}
+    # The request feed is a table and never among received files.
+    feed = spark.createDataFrame([], CHARGE_REQUESTS) if fmt == "files" else read_raw(spark, raw_dir, "charge_requests")
+    return {**raw, "charge_requests": feed}
 
 
-def integrity_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+def integrity_violations(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> DataFrame:
     """Every constraint check over the raw exports, as one violations frame."""
-    raw = raw_tables(spark, raw_dir)
-    labels = Tables.from_raw(spark, raw_dir).fraud_labels
+    raw = raw_tables(spark, raw_dir, fmt)
+    labels = Tables.from_raw(spark, raw_dir, fmt).fraud_labels
     return checks.integrity_report(
         checks.check_primary_key(raw["card_users"], raw["card_accounts"], raw["card_txns"], raw["mcc_code_files"]),
         checks.check_partition_key(raw["card_txns"]),
@@ -126,10 +132,11 @@ class IntegrityError(RuntimeError):
     pass
 
 
-def write_integrity_report(spark: SparkSession, raw_dir: str, path: str, reject_path: bool = True) -> DataFrame:
+def write_integrity_report(spark: SparkSession, raw_dir: str, path: str, reject_path: bool = True,
+                           fmt: str = "parquet") -> DataFrame:
     """Write the violations table; fail when blocking rules are violated and no
     reject path (quarantine) is requested."""
-    integrity_violations(spark, raw_dir).write.mode("errorifexists").parquet(path)
+    integrity_violations(spark, raw_dir, fmt).write.mode("errorifexists").parquet(path)
     report = table_scan(spark, path)
     if not reject_path:
         blocking = report.where(F.col("rule").isin(list(checks.BLOCKING_RULES))).limit(1).count()
@@ -138,9 +145,11 @@ def write_integrity_report(spark: SparkSession, raw_dir: str, path: str, reject_
     return report
 
 
-def load_all_tables_to(spark: SparkSession, raw_dir: str, warehouse: str, reject_path: bool = True) -> DataFrame:
+def load_all_tables_to(spark: SparkSession, raw_dir: str, warehouse: str, reject_path: bool = True,
+                       fmt: str = "parquet") -> DataFrame:
     """Run the five ingests into staging, check integrity, then publish all five.
 
+    `raw_dir` holds the exports as tables, or with `fmt="files"` as received CSV and JSON files.
     Nothing is published unless every ingest and the integrity gate succeed. Each load
     stages in a folder of its own, which goes in the end, so a failed load can be retried.
     Rejected units and the cleaned CSV files are published beside the tables.
@@ -152,8 +161,8 @@ def load_all_tables_to(spark: SparkSession, raw_dir: str, warehouse: str, reject
     # submitting them from threads lets the cluster run them side by side.
     try:
         with ThreadPoolExecutor(max_workers=len(TABLE_ORDER) + 1) as pool:
-            futures = [pool.submit(INGESTS[name], spark, raw_dir, staging) for name in TABLE_ORDER]
-            report = pool.submit(write_integrity_report, spark, raw_dir, f"{staging}/violations", reject_path)
+            futures = [pool.submit(INGESTS[name], spark, raw_dir, staging, fmt) for name in TABLE_ORDER]
+            report = pool.submit(write_integrity_report, spark, raw_dir, f"{staging}/violations", reject_path, fmt)
             results = [f.result() for f in futures]
             report.result()
         for name in [*TABLE_ORDER, "violations", "_quarantine", "_csv"]:
@@ -166,6 +175,26 @@ def load_all_tables_to(spark: SparkSession, raw_dir: str, warehouse: str, reject
     return counts
 
 
+def column_profile(table: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: its type, the table's rows, the column's values, and the characters of all its text."""
+    def measures(f):
+        is_text = f.dataType.simpleString() == "string"
+        return F.struct(
+            F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.count(F.lit(1)).alias("n_rows"),
+            F.count(f.name).alias("non_null"),
+            (F.coalesce(F.sum(F.length(f.name).cast("bigint")), F.lit(0)) if is_text else F.lit(None).cast("bigint")).alias("n_characters"))
+
+    return table.agg(F.array(*map(measures, table.schema)).alias("columns")).select(F.inline("columns"))
+
+
+def load_received_files(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Load the five tables from CSV and JSON files into `warehouse`, and profile every column that was loaded."""
+    load_all_tables_to(spark, folder, warehouse, fmt="files")
+    profiles = [column_profile(table_scan(spark, f"{warehouse}/{name}"), name) for name in TABLE_ORDER]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # --- entry points over a fresh run folder -----------------------------------------
 
 def ingest_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:

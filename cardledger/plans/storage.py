@@ -9,6 +9,7 @@ job only ever deletes folders it created in the same run.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,10 +54,16 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _fs_path(spark, dst)
     if fs.exists(d):
         raise FileExistsError(dst)
+    fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def new_version(path: str) -> str:
+    """A folder below `path` for its next version; see `latest_complete`."""
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def latest_complete(spark: SparkSession, path: str) -> str:
     """The last folder below `path`, by name, whose writing job has finished."""
     fs, p = _fs_path(spark, path)

@@ -25,7 +25,7 @@ class Tables:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, raw_format: str = "parquet") -> "Tables":
-        """Clean the exports in `raw_dir` on the fly (`raw_format` is parquet or csv)."""
+        """Clean the exports in `raw_dir` on the fly (`raw_format` is parquet or files)."""
         return cls(spark, raw_dir=raw_dir, raw_format=raw_format)
 
     @classmethod

@@ -6,6 +6,7 @@ from cardledger.sources.files import (
     csv_sink,
     read_raw,
     table_scan,
+    unreadable_units,
 )
 from cardledger.sources.documents import (
     code_entries,
@@ -20,6 +21,7 @@ __all__ = [
     "csv_sink",
     "read_raw",
     "table_scan",
+    "unreadable_units",
     "code_entries",
     "label_entries",
     "label_entries_from_large_file",

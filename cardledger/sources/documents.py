@@ -6,6 +6,7 @@ parallel across documents; no document is ever gathered on the driver.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardledger.functions import json_object_entries
 
@@ -37,7 +38,7 @@ def read_json_documents(spark, path: str, time_column: str = "received_at", id_c
     the shape the label and category-code jobs expect, so files exported by
     other systems can be cleaned without first being loaded into a table.
     """
-    df = spark.read.option("wholetext", True).text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(
         F.xxhash64(F.col("_metadata.file_path")).alias(id_column),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(time_column),
@@ -45,6 +46,19 @@ def read_json_documents(spark, path: str, time_column: str = "received_at", id_c
     )
 
 
+def received_documents(spark, path: str, schema):
+    """Documents received as files, one row per file, with the columns of `schema`: id, time and payload.
+
+    Folders may name the id and the time (`batch_id=7/received_at=2020-01-31 08:00:00/`). Plain
+    files get them from their path and modification time.
+    """
+    id_column, time_column, _ = schema.names
+    if id_column not in spark.read.text(path).columns:
+        return read_json_documents(spark, path, time_column, id_column)
+    payload_first = StructType([schema["payload"], schema[id_column], schema[time_column]])
+    return spark.read.schema(payload_first).text(path, wholetext=True).select(*schema.names)
+
+
 # One `"key": "label"` (or `"key": null`) entry of the `target` object.
 _ENTRY = r'"([^"]*)"\s*:\s*("([^"]*)"|null)'
 

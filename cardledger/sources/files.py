@@ -7,52 +7,86 @@ quotes in descriptions survive a round trip, and trailing spaces are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cardledger.functions import is_json_document
 from cardledger.schemas import RAW_SCHEMAS
+from cardledger.sources.documents import received_documents
+
+
+#: Texts that stand for a missing value in the CSV exports, quoted or not.
+NULL_TEXTS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+              "NULL", "NaN", "None", "n/a", "nan", "null"]
+_MALFORMED = "malformed_line"
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw export `name` from `raw_dir` with its declared schema.
 
-    Parquet exports are read as `<raw_dir>/<name>.parquet`, CSV exports as
-    `<raw_dir>/<name>.csv`. A CSV is read with an all-text schema and each
-    typed column is converted explicitly (NULL where the text is not a
-    number), so nothing is inferred. Columns are projected in declared order
-    so later column pruning still reaches the scan.
+    With `fmt="parquet"` the export is `<raw_dir>/<name>.parquet`. With `fmt="files"` it is
+    `<raw_dir>/<name>.csv` (a file or a folder of files), or for JSON documents the folder
+    `<raw_dir>/<name>`. What cannot be read from such files is left out here and
+    returned by `unreadable_units`. Columns are projected in declared order so later column pruning
+    still reaches the scan.
     """
     schema = RAW_SCHEMAS[name]
-    if fmt == "csv":
-        text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-        df = csv_scan(spark, f"{raw_dir}/{name}.csv", text)
-        return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
-    df = spark.read.parquet(f"{raw_dir}/{name}.parquet")
+    if fmt == "parquet":
+        df = spark.read.parquet(f"{raw_dir}/{name}.parquet")
+    elif "payload" in schema.names:
+        df = received_documents(spark, f"{raw_dir}/{name}", schema).where(is_json_document("payload"))
+    else:
+        text = _export_text(spark, f"{raw_dir}/{name}.csv", schema)
+        df = text.where(~_misfit(schema))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, null_tokens=None) -> DataFrame:
+def unreadable_units(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """What no rows or entries can be made of, with a `reason`; None for tables, whose rows are typed already.
+
+    These are documents that are not valid JSON, and CSV rows with text that does not fit a typed
+    column or with too few or too many fields (`malformed_line` holds the whole line).
+    """
+    schema = RAW_SCHEMAS[name]
+    if "payload" in schema.names:
+        docs = read_raw(spark, raw_dir, name) if fmt == "parquet" else received_documents(spark, f"{raw_dir}/{name}", schema)
+        return docs.where(~is_json_document("payload")).withColumn("reason", F.lit("bad_json"))
+    if fmt == "parquet":
+        return None
+    reason = F.when(F.col(_MALFORMED).isNotNull(), "bad_line").otherwise("bad_type")
+    return _export_text(spark, f"{raw_dir}/{name}.csv", schema).where(_misfit(schema)).withColumn("reason", reason)
+
+
+def _export_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of a CSV export as text, missing values as NULL, and the line itself if it is malformed."""
+    text = StructType([StructField(n, StringType()) for n in [*schema.names, _MALFORMED]])
+    rows = _csv_reader(spark).option("columnNameOfCorruptRecord", _MALFORMED).option("enforceSchema", False).schema(text).csv(path)
+    return rows.select(*[F.when(~F.col(n).isin(NULL_TEXTS), F.col(n)).alias(n) for n in schema.names], _MALFORMED)
+
+
+def _misfit(schema: StructType) -> Column:
+    """Whether a row of export text is malformed or holds text that its column's type cannot take."""
+    misfit = F.col(_MALFORMED).isNotNull()
+    for f in schema.fields:
+        if f.dataType != StringType():
+            misfit = misfit | (F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull())
+    return misfit
+
+
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads a header, doubled quotes, line breaks in quoted text and outer spaces."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
+def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a CSV file with a header. Quoted text may hold line breaks, so one file is one task.
 
-    `schema` declares the columns (no inference). `null_tokens` lists extra
-    texts that mean a missing value, such as `NA` or `null`; each is turned
-    into NULL in every string column.
+    `schema` declares the columns (no inference).
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
-    if null_tokens:
-        tokens = list(null_tokens)
-        df = df.select(
-            *[
-                F.when(F.col(f.name).isin(tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-                if f.dataType.simpleString() == "string"
-                else F.col(f.name)
-                for f in df.schema.fields
-            ]
-        )
-    return df
+    reader = _csv_reader(spark)
+    return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

@@ -112,7 +112,7 @@ def test_raw_export_reads_the_same_from_csv(spark, data_root, scratch):
 
     parquet = read_raw(spark, f"{data_root}/odd", "card_txns")
     csv_sink(parquet, f"{scratch}/card_txns.csv")
-    back = read_raw(spark, scratch, "card_txns", fmt="csv")
+    back = read_raw(spark, scratch, "card_txns", fmt="files")
     assert back.schema == parquet.schema
     assert _same_multiset(parquet, back)
 
