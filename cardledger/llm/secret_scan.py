@@ -107,7 +107,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
             origin = (start, end) if places is None else (places[start][0], places[end - 1][1])
             spans.setdefault((kind, *origin), layer is not text)
         below = []
-        if "%" in layer or "\\u" in layer:
+        if ESCAPES.search(layer):
             below.append(_without_escapes(layer, places))
         for run in runs:
             if inner := _from_base64(run[0]):
