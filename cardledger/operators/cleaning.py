@@ -173,14 +173,14 @@ USER_MONEY = ["per_capita_income", "yearly_income", "total_debt"]
 
 
 def classify_users(raw: DataFrame) -> DataFrame:
-    """Classify distinct raw user rows: money text must be signed whole dollars."""
+    """Classify distinct raw user rows: money text must be signed whole dollars, and no other row may have the id."""
     rows = _distinct_rows(raw)
     bad_money = None
     for c in USER_MONEY:
         bad = F.col(c).isNotNull() & ~is_whole_money(c)
         bad_money = bad if bad_money is None else (bad_money | bad)
     staged = rows.withColumn("row_reason", _first_failure((bad_money, "bad_money")))
-    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id"], "_conflict")
+    flagged = _flag_conflicts(staged, F.lit(True), ["id"], "_conflict")
     return flagged.withColumn(
         "reason", F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key")))
     ).drop("row_reason", "_conflict")
@@ -203,8 +203,8 @@ CARD_MONTHS = ["expires", "acct_open_date"]
 def classify_cards(raw: DataFrame) -> DataFrame:
     """Classify distinct raw card rows.
 
-    Checks run in order; each set-based check (shared card number, then shared
-    id) considers only rows that passed the checks before it.
+    Checks run in order, and the first that fails gives the reason. A card number or id
+    counts as shared if any other row has it, even one that is itself rejected.
     """
     rows = _distinct_rows(raw)
     bad_month = None
@@ -219,12 +219,12 @@ def classify_cards(raw: DataFrame) -> DataFrame:
             (F.col("card_number").isNull(), "null_card_number"),
         ),
     )
-    staged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["card_number"], "_shared")
+    staged = _flag_conflicts(staged, F.lit(True), ["card_number"], "_shared")
     staged = staged.withColumn(
         "row_reason",
         F.coalesce(F.col("row_reason"), F.when(F.col("_shared"), F.lit("repeated_card_number"))),
     ).drop("_shared")
-    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id"], "_conflict")
+    flagged = _flag_conflicts(staged, F.lit(True), ["id"], "_conflict")
     return flagged.withColumn(
         "reason", F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key")))
     ).drop("row_reason", "_conflict")

@@ -52,8 +52,7 @@ u_reasoned AS (
 ),
 u_classified AS (
   SELECT *,
-    coalesce(row_reason, CASE WHEN sum(CASE WHEN row_reason IS NULL THEN 1 ELSE 0 END)
-                                   OVER (PARTITION BY id) > 1 THEN 'repeated_key' END) AS reason
+    coalesce(row_reason, CASE WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'repeated_key' END) AS reason
   FROM u_reasoned
 ),
 clean_users AS (
@@ -80,14 +79,12 @@ c_first AS (
 ),
 c_second AS (
   SELECT *,
-    coalesce(r1, CASE WHEN sum(CASE WHEN r1 IS NULL THEN 1 ELSE 0 END)
-                           OVER (PARTITION BY card_number) > 1 THEN 'repeated_card_number' END) AS r2
+    coalesce(r1, CASE WHEN count(*) OVER (PARTITION BY card_number) > 1 THEN 'repeated_card_number' END) AS r2
   FROM c_first
 ),
 c_classified AS (
   SELECT *,
-    coalesce(r2, CASE WHEN sum(CASE WHEN r2 IS NULL THEN 1 ELSE 0 END)
-                           OVER (PARTITION BY id) > 1 THEN 'repeated_key' END) AS reason
+    coalesce(r2, CASE WHEN count(*) OVER (PARTITION BY id) > 1 THEN 'repeated_key' END) AS reason
   FROM c_second
 ),
 clean_cards AS (

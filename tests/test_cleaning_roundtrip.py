@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import cleaning
-from cardledger.schemas import RAW_CODE_FILES, RAW_LABEL_BATCHES, RAW_TRANSACTIONS
+from cardledger.schemas import RAW_CARDS, RAW_CODE_FILES, RAW_LABEL_BATCHES, RAW_TRANSACTIONS
 
 
 def _dirty_amount(rng, value: Decimal) -> str:
@@ -109,3 +109,14 @@ def test_hot_copies_and_hot_keys(spark):
     got = {(r.id, r.reason): (r.units, r.copies) for r in classified.groupBy("id", "reason").agg(
         F.count(F.lit(1)).alias("units"), F.sum("n_copies").alias("copies")).collect()}
     assert got == {(1, None): (1, 5000), (2, "repeated_key"): (3000, 3000), (3, None): (1, 1)}
+
+
+def test_a_card_number_shared_with_a_rejected_row_is_shared(spark):
+    def card(id_, number, limit="$5", expires="12/2022"):
+        return (id_, 7, "Visa", "Debit", number, expires, 123, "YES", 1, limit, "01/2010", 2015, "No")
+
+    raw = [card(1, 4001), card(2, 4001, limit="none"), card(3, 4003), card(4, None), card(5, None), card(6, 4006), card(6, 4007, expires="2022")]
+    classified = cleaning.classify_cards(spark.createDataFrame(raw, RAW_CARDS))
+    assert sorted((r.id, r.reason or "") for r in classified.collect()) == [
+        (1, "repeated_card_number"), (2, "bad_money"), (3, ""), (4, "null_card_number"), (5, "null_card_number"),
+        (6, "bad_month"), (6, "repeated_key")]
