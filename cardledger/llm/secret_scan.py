@@ -1,8 +1,8 @@
 """Credentials in texts, also where they hide under layers of encoding.
 
-A worklist starts with the text itself. Each layer is scanned, then its URL and Unicode
-escapes are resolved and its base64 runs decoded and decompressed; what comes out joins the
-worklist. A layer that was seen before is not taken up again, so the search ends.
+The text is scanned, then its URL and Unicode escapes are resolved and the result is scanned
+again, until no escapes are left. Each base64 run on the way is decoded and decompressed, and so is
+what comes out of it. Equal runs are decoded once, and their secrets count at every place.
 Every finding is reported as the span of the original text that it comes from.
 """
 
@@ -91,33 +91,44 @@ def _without_escapes(text: str, places: list[tuple[int, int]] | None) -> tuple[s
     return "".join([*parts, text[at:]]), spans + [span(i, i + 1) for i in range(at, len(text))]
 
 
+def _kinds_inside(run: str) -> set[str]:
+    """Kinds of the secrets in what a base64 run decodes to, under any number of further layers."""
+    kinds, layers, seen = set(), [_from_base64(run)], set()
+    while layers:
+        layer = layers.pop()
+        if layer is None or layer in seen:
+            continue
+        seen.add(layer)
+        runs = list(RUN.finditer(layer))
+        kinds.update(kind for kind, _, _ in _found(layer, runs))
+        layers += [_from_base64(inner[0]) for inner in runs]
+        if ESCAPES.search(layer):
+            layers.append(_without_escapes(layer, None)[0])
+    return kinds
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, decoded) of every secret, by place in the text, end exclusive.
 
     `decoded` tells that it only shows after decoding. A secret under an encoding has
-    the span of the encoded run. NULL and empty texts have none.
+    the span of the encoded run, and each copy of a run is listed. NULL and empty texts have none.
     """
-    text = text or ""
+    layer, places = text or "", None
     spans: dict[tuple[str, int, int], bool] = {}
-    layers, seen = [(text, None)], {text}
-    while layers:
-        layer, places = layers.pop()
+    inside: dict[str, set[str]] = {}
+    while True:
         runs = list(RUN.finditer(layer))
-        for kind, start, end in _found(layer, runs):
-            origin = (start, end) if places is None else (places[start][0], places[end - 1][1])
-            spans.setdefault((kind, *origin), layer is not text)
-        below = []
-        if ESCAPES.search(layer):
-            below.append(_without_escapes(layer, places))
+        found = [(*secret, places is not None) for secret in _found(layer, runs)]
         for run in runs:
-            if inner := _from_base64(run[0]):
-                start, end = run.span()
-                origin = (start, end) if places is None else (places[start][0], places[end - 1][1])
-                below.append((inner, [origin] * len(inner)))
-        for plain, origins in below:
-            if plain not in seen:
-                seen.add(plain)
-                layers.append((plain, origins))
+            if run[0] not in inside:
+                inside[run[0]] = _kinds_inside(run[0])
+            found += [(kind, *run.span(), True) for kind in inside[run[0]]]
+        for kind, start, end, decoded in found:
+            origin = (start, end) if places is None else (places[start][0], places[end - 1][1])
+            spans.setdefault((kind, *origin), decoded)
+        if not ESCAPES.search(layer):
+            break
+        layer, places = _without_escapes(layer, places)
     return sorted(((*span, decoded) for span, decoded in spans.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
