@@ -9,9 +9,7 @@ Every finding is reported as the span of the original text that it comes from.
 from __future__ import annotations
 
 import base64
-import binascii
-import gzip
-import io
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -35,8 +33,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Access ids, hex keys and base64 all lie in such runs.
 RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-#: Decompressed layers are read up to this many bytes, so that a small text cannot fill the memory.
-MAX_UNPACKED = 1 << 24
+#: The next line of wrapped base64, if nothing but closing signs follows it.
+NEXT_LINE = re.compile(r"""\r?\n[\x20\t]*+([A-Za-z0-9+/_-]++={0,2}+)(?![\x20\t]*+[^\s"'`<)\\])""")
+#: Decompressed content is read in windows of so many bytes, so that a small text cannot fill the memory.
+WINDOW = 1 << 20
+#: A text up to the last place that no secret, escape or run of base64 goes across.
+LAST_GAP = re.compile(r"""(?s:.*)(?:[^A-Za-z0-9+/_.=:"'%\\\s-]|[G-Zg-z]\x20(?=[A-Za-z0-9]))""")
 
 _SPAN = StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                     StructField("end", IntegerType()), StructField("decoded", BooleanType())])
@@ -51,31 +53,79 @@ def _found(text: str, runs: list[re.Match]) -> Iterator[tuple[str, int, int]]:
             yield from ((kind, run.start() + m.start(), run.start() + m.end()) for m in pattern.finditer(run[0]))
 
 
-def _unpacked(data: bytes) -> bytes:
-    """The content of gzip, zlib or Zstandard data; other data as it is."""
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """The content of gzip or zlib data, member by member."""
+    while data:
+        member = zlib.decompressobj(wbits=47)
+        while not member.eof:
+            window = member.decompress(data, WINDOW)
+            data = member.unconsumed_tail
+            if window:
+                yield window
+            elif not data:
+                break
+        data = member.unused_data
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of gzip, zlib or Zstandard data in windows; other and damaged data also as it is."""
     try:
-        if data[:2] == b"\x1f\x8b":
-            return gzip.GzipFile(fileobj=io.BytesIO(data)).read(MAX_UNPACKED)
+        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+            yield from _inflated(data)
+            return
         if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(MAX_UNPACKED)
-        if data[:1] == b"\x78":
-            return zlib.decompressobj().decompress(data, MAX_UNPACKED)
-    except (OSError, EOFError, zlib.error, zstandard.ZstdError):
+            with zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True) as content:
+                while window := content.read(WINDOW):
+                    yield window
+            return
+    except (zlib.error, zstandard.ZstdError):
         pass
-    return data
+    yield data
 
 
-def _from_base64(run: str) -> str | None:
-    """The text in a base64 run (either alphabet, padded or not), or None if it holds none."""
+def _from_base64(run: str) -> Iterator[str]:
+    """The text in a base64 run (either alphabet, padded or not), in pieces that cut no secret and no run.
+
+    Bytes that are no UTF-8 become replacement characters. A last character that completes no byte is ignored.
+    """
     run = run.rstrip("=")
-    if len(run) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(run.translate({45: 43, 95: 47}) + "=" * (-len(run) % 4), validate=True)
-        text = _unpacked(data).decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if all(c.isprintable() or c in "\t\r\n" for c in text[:64]) else None
+    run = run[:len(run) - (len(run) % 4 == 1)].translate({45: 43, 95: 47})
+    decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), []
+    for window in _unpacked(base64.b64decode(run + "=" * (-len(run) % 4))):
+        text = decoder.decode(window)
+        if 2 * len(window) > WINDOW and (cut := LAST_GAP.match(text)):
+            yield "".join([*held, text[:cut.end()]])
+            held, text = [], text[cut.end():]
+        held.append(text)
+    yield "".join([*held, decoder.decode(b"", True)])
+
+
+def _encoded(text: str, runs: list[re.Match]) -> Iterator[tuple[str, int, int]]:
+    """What may be base64, with its place: every run, and runs that go on over lines of equal length, joined.
+
+    The first line may be shorter, as other text can stand before it, and so may the last.
+    """
+    inner = set()
+    for run in runs:
+        yield run[0], *run.span()
+        if run.start() in inner:
+            continue
+        parts, end, width = [run[0]], run.end(), 0
+        while parts[-1][-1] != "=" and (line := NEXT_LINE.match(text, end)) and (not width or len(line[1]) <= width):
+            width, end = len(line[1]), line.end()
+            parts.append(line[1])
+            if width == len(parts[-2]):
+                inner.add(line.start(1))
+            elif width < len(parts[-2]):
+                break
+        if len(parts) > 1:
+            yield "".join(parts), run.start(), end
+
+
+def _plain(escapes: re.Match) -> str:
+    found = escapes[0]
+    return unquote(found, errors="replace") if found[0] == "%" else (
+        found.encode("ascii").decode("unicode_escape").encode("utf-16", "surrogatepass").decode("utf-16", "replace"))
 
 
 def _without_escapes(text: str, places: list[tuple[int, int]] | None) -> tuple[str, list[tuple[int, int]]]:
@@ -83,8 +133,7 @@ def _without_escapes(text: str, places: list[tuple[int, int]] | None) -> tuple[s
     parts, spans, at = [], [], 0
     span = (lambda a, b: (a, b)) if places is None else (lambda a, b: (places[a][0], places[b - 1][1]))
     for m in ESCAPES.finditer(text):
-        plain = unquote(m[0], errors="replace") if m[0][0] == "%" else (
-            m[0].encode("ascii").decode("unicode_escape").encode("utf-16", "surrogatepass").decode("utf-16", "replace"))
+        plain = _plain(m)
         parts += [text[at:m.start()], plain]
         spans += [span(i, i + 1) for i in range(at, m.start())] + [span(*m.span())] * len(plain)
         at = m.end()
@@ -93,17 +142,18 @@ def _without_escapes(text: str, places: list[tuple[int, int]] | None) -> tuple[s
 
 def _kinds_inside(run: str) -> set[str]:
     """Kinds of the secrets in what a base64 run decodes to, under any number of further layers."""
-    kinds, layers, seen = set(), [_from_base64(run)], set()
-    while layers:
-        layer = layers.pop()
-        if layer is None or layer in seen:
-            continue
-        seen.add(layer)
-        runs = list(RUN.finditer(layer))
-        kinds.update(kind for kind, _, _ in _found(layer, runs))
-        layers += [_from_base64(inner[0]) for inner in runs]
-        if ESCAPES.search(layer):
-            layers.append(_without_escapes(layer, None)[0])
+    kinds, waiting, seen = set(), [run], {run}
+    while waiting:
+        for text in _from_base64(waiting.pop()):
+            while True:
+                runs = list(RUN.finditer(text))
+                kinds.update(kind for kind, _, _ in _found(text, runs))
+                inner = {encoded for encoded, _, _ in _encoded(text, runs)} - seen
+                seen |= inner
+                waiting += inner
+                if not ESCAPES.search(text):
+                    break
+                text = ESCAPES.sub(_plain, text)
     return kinds
 
 
@@ -111,7 +161,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, decoded) of every secret, by place in the text, end exclusive.
 
     `decoded` tells that it only shows after decoding. A secret under an encoding has
-    the span of the encoded run, and each copy of a run is listed. NULL and empty texts have none.
+    the span of the encoded run, and each copy of a run is listed. In base64 that is wrapped, the span covers
+    all lines; a line that holds a secret by itself is listed as well. NULL and empty texts have none.
     """
     layer, places = text or "", None
     spans: dict[tuple[str, int, int], bool] = {}
@@ -119,10 +170,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, bool]]:
     while True:
         runs = list(RUN.finditer(layer))
         found = [(*secret, places is not None) for secret in _found(layer, runs)]
-        for run in runs:
-            if run[0] not in inside:
-                inside[run[0]] = _kinds_inside(run[0])
-            found += [(kind, *run.span(), True) for kind in inside[run[0]]]
+        for encoded, start, end in _encoded(layer, runs):
+            if encoded not in inside:
+                inside[encoded] = _kinds_inside(encoded)
+            found += [(kind, start, end, True) for kind in inside[encoded]]
         for kind, start, end, decoded in found:
             origin = (start, end) if places is None else (places[start][0], places[end - 1][1])
             spans.setdefault((kind, *origin), decoded)
