@@ -35,6 +35,18 @@ def _whole(vectors: DataFrame, id_: str, vector: str, scale: int) -> DataFrame:
             .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows with an equal id, the one with the largest vector, compared component by component."""
+    return rows.groupBy("id").agg(F.max(F.struct("vector", "norm")).alias("row")).select("id", "row.*")
+
+
+def _without_repeats(vectors: DataFrame, id_: str, vector: str, scale: int) -> DataFrame:
+    """Usable vectors, one per id. Only vectors whose id repeats are grouped; the others are not moved."""
+    repeated = stored(vectors.groupBy(id_).count().where("count > 1").select(id_), "repeated-ids")
+    return (_whole(vectors.join(repeated, id_, "left_anti"), id_, vector, scale)
+            .union(_one_per_id(_whole(vectors.join(repeated, id_, "left_semi"), id_, vector, scale))))
+
+
 def _matrix(column: pa.Array, dimensions: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     rows = np.zeros((len(column), dimensions))
@@ -137,10 +149,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scal
     `vectors` and `queries` have vec_id and embedding. Components x become floor(scale * x), and the
     score is the inner product of these whole numbers. Equal scores are ranked by the smaller
     vec_id, and a query never finds its own id. If there are fewer than k candidates, all are
-    returned. Vectors that are NULL or hold NULL or non-finite components take no part, and of two vectors of
+    returned. Rows with an equal vec_id count once; if their vectors differ, the largest one counts, compared
+    component by component. Vectors that are NULL or hold NULL or non-finite components take no part, and of two vectors of
     different lengths the shorter is filled up with zeros.
     """
-    rows, asked = _whole(vectors, "vec_id", "embedding", scale), _whole(queries, "vec_id", "embedding", scale)
+    rows, asked = (_without_repeats(df, "vec_id", "embedding", scale) for df in (vectors, queries))
     dimensions = max(1, *(df.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0] for df in (rows, asked)))
     by_length = [F.desc("norm"), F.col("id")]
     packed = [stored(df.repartitionByRange(*by_length).sortWithinPartitions(*by_length)

@@ -26,6 +26,14 @@ def test_top_inner_products_equal_brute_force(spark):
     assert found == expected
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(30)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    more = spark.createDataFrame([*rows, rows[0], rows[10], rows[10], rows[13], (20, [-1.0, 9.0]), (20, None)], once.schema)
+    found, expected = (sorted(map(tuple, top_inner_products(v, v.where("vec_id % 10 = 0"), k=8).collect())) for v in (more, once))
+    assert found == expected and len(found) == 24
+
+
 def test_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in top_inner_products(vectors, vectors.where("vec_id = 1")).collect()] == [(1, 1, 2, 1024 * 2048)]
