@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from cardledger.llm.working import stored
+
 #: Labelled documents that the lexicon is learned from; their choice depends only on the doc_id.
 TRAINING_DOCUMENTS = 12_000
-#: Candidate terms that are weighed against each other.
-MAX_TERMS = 5_000
 #: Lengths of stems, in characters.
 STEMS = (4, 5, 6)
 #: A term must occur in so many labelled toxic documents.
 MIN_TOXIC_DOCUMENTS = 3
+#: The least log-odds of a term, and the least G statistic of its counts, which chance exceeds once in 100,000 terms.
+MIN_WEIGHT, MIN_EVIDENCE = 2.0, 19.5
 #: Letters whose shape passes for a Latin one, in Cyrillic and Greek.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁɡαβεηικνορτυχω", "abekmhopctyxijsdgabenikvoptuxw"))
 #: Digits and signs that stand in for letters. `l`, `1` and `i` fall together.
@@ -87,7 +89,10 @@ class ToxicityModel:
 
 
 def density(matcher: ahocorasick.Automaton, text: str | None) -> float:
-    """The weights of all matches outside exceptions, over the square root of the number of words."""
+    """The weights of all words that match outside exceptions, over the square root of the number of words.
+
+    Where several terms match a word, the heaviest counts.
+    """
     if not text or not len(matcher):
         return 0.0
     found, harmless = [], []
@@ -96,7 +101,11 @@ def density(matcher: ahocorasick.Automaton, text: str | None) -> float:
         if (start and text[start - 1].isalnum()) or (whole and end < len(text) and text[end].isalnum()):
             continue
         harmless.append((start, end)) if weight is None else found.append((start, end, weight))
-    total = sum(w for s, e, w in found if not any(a <= s and e <= b for a, b in harmless))
+    heaviest: dict[int, float] = {}
+    for start, end, weight in found:
+        if not any(a <= start and end <= b for a, b in harmless):
+            heaviest[start] = max(weight, heaviest.get(start, 0.0))
+    total = sum(heaviest.values())
     return total / math.sqrt(1 + text.count(" ")) if total else 0.0
 
 
@@ -111,16 +120,17 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([other[t] for t in terms], pa.int64())], ["term", "toxic", "other"])
 
 
-def _independent(terms: list[tuple[str, float, float]]) -> dict[str, float]:
-    """Of (term, weight, strength), the strongest that do not begin alike.
+def _strongest(terms: list[tuple[str, float, float]]) -> dict[str, float]:
+    """Of (term, weight, strength), those near the strongest, without terms that others among them stand for.
 
-    Terms far behind the strongest come from single authors or copies, not from the language of insults.
+    A stem stands for all that it matches, and a stronger word for the stems that it has.
     """
     ranked = sorted(terms, key=lambda t: (-t[2], -len(t[0].rstrip("*")), t[0]))
     chosen: dict[str, float] = {}
     for term, weight, strength in ranked:
         stem = term.rstrip("*")
-        if strength >= ranked[0][2] / 4 and not any(stem.startswith(c.rstrip("*")) or c.startswith(stem) for c in chosen):
+        if strength >= ranked[0][2] / 4 and not any((c[-1] == "*" and stem.startswith(c[:-1])) or (stem != term and c.startswith(stem))
+                                                    for c in chosen):
             chosen[term] = weight
     return chosen
 
@@ -138,21 +148,32 @@ def _fit_probability(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn the lexicon from `labels` (doc_id, toxic 0 or 1) and their texts.
 
-    Terms are kept by how much more often toxic documents use them. At most `documents`
-    labelled rows are used; rows with a NULL are not. Without toxic examples the lexicon is empty.
+    The strongest terms come first. Toxic documents that they do not match are then searched for further terms, until
+    none is left that chance does not explain; so rare insults are learned beside frequent ones, but not the other words of
+    documents that hold an insult anyway. Copies of a text count once. At most `documents` labelled rows are used; rows with a NULL are
+    not. Without toxic examples the lexicon is empty.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    toxic, total = chosen.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    examples = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")),
+                      "labelled-texts")
+    toxic, total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
         return ToxicityModel({})
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("other") + 0.5) / (total - toxic + 1))
-    terms = (examples.mapInArrow(_term_counts, "term string, toxic long, other long").groupBy("term")
-             .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
-             .select("term", weight.alias("weight"), (F.col("toxic") * weight).alias("strength")).where("weight > 2")
-             .orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect())
-    model = ToxicityModel(_independent([tuple(t) for t in terms]))
+    uses = F.col("toxic") + F.col("other")
+    evidence = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * total / (uses * n))).otherwise(0.0)
+                       for c, n in (("toxic", toxic), ("other", total - toxic)))
+    model, left = ToxicityModel({}), examples
+    while True:
+        terms = (left.mapInArrow(_term_counts, "term string, toxic long, other long").groupBy("term")
+                 .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
+                 .where((weight > MIN_WEIGHT) & (evidence > MIN_EVIDENCE)).select("term", weight, F.col("toxic") * weight).collect())
+        found = _strongest([tuple(t) for t in terms if t["term"] not in model.weights])
+        if not found:
+            break
+        model = ToxicityModel(model.weights | found)
+        left = examples.where((F.col("toxic") == 0) | (_densities(model)("text") == 0))
     points = examples.select(_densities(model)("text").alias("x"), "toxic").toPandas()
     return ToxicityModel(model.weights, *_fit_probability(points["x"].to_numpy(), points["toxic"].to_numpy()))
 
