@@ -2,8 +2,9 @@
 
 Documents fall into cells by source, language and topic. Iterative proportional fitting (raking)
 gives each cell a weight such that the tokens of the weighted corpus meet the target share of
-every source, every language and every topic at once. Documents are then sampled with
-probabilities in proportion to these weights, scaled so that the sample has the token budget that was asked for.
+every source, every language and every topic at once. Documents are then drawn in proportion to
+these weights, scaled so that the sample has the token budget that was asked for. Documents of
+scarce cells are drawn more than once where the targets ask for more tokens than there are.
 """
 
 from __future__ import annotations
@@ -78,45 +79,30 @@ def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]]) -
     return cells.coalesce(1).withColumn("weight", F.col("weight") * total).drop(*(f"_{d}" for d in targets))
 
 
-def calibrated(cells: DataFrame, budget: float) -> DataFrame:
-    """Add `probability`, in proportion to `weight` but at most 1, so that the expected tokens are `budget` of all.
-
-    Cells whose share would exceed 1 are taken whole, and the rest of the budget goes to the others.
-    """
-    down = Window.partitionBy().orderBy(F.desc("weight"), *(c for c in cells.columns if c not in ("weight", "tokens")))
-    before = F.coalesce(F.sum("tokens").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rest = F.sum(F.col("tokens") * F.col("weight")).over(down.rowsBetween(0, Window.unboundedFollowing))
-    asked = F.lit(budget) * F.sum("tokens").over(Window.partitionBy())
-    factor = F.when(rest > 0, (asked - before) / rest)
-    # The first cell, from the heaviest, that need not be taken whole tells the factor for all lighter ones.
-    fits = F.when(factor * F.col("weight") <= 1, factor)
-    chosen = F.first("_fits", ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (cells.coalesce(1).withColumn("_fits", fits)
-            .withColumn("probability", F.when(F.col("weight") > 0, F.least(F.lit(1.0), F.coalesce(chosen, F.lit(1.0)) * F.col("weight"))).otherwise(0.0))
-            .drop("_fits"))
-
-
 def mix_sources(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = TARGETS, budget: float = BUDGET,
                 seed: int = 0) -> DataFrame:
     """Weight and sampling decision of every row of `docs`.
 
     `docs` needs doc_id, text, and the columns that `targets` names; a missing `topic` is the kind of
     text. A target is either a mapping from values to shares or a power of the corpus's own shares. Returns
-    doc_id, the dimensions, tokens, weight, probability and sampled. The decision depends on the doc_id
+    doc_id, the dimensions, tokens, weight, expected_copies (`budget` times weight), probability (of being in the
+    sample at all), copies (how often the document is in it) and sampled. The decision depends on the doc_id
     and `seed` alone, so a rerun draws the same sample. NULL is a value like others in a dimension. Documents without
-    words weigh nothing in the mix and are always sampled.
+    words weigh nothing in the mix and are always sampled once.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     dimensions = [F.coalesce(F.col(d).cast("string"), F.lit("")).alias(d) if d in docs.columns else text_kind(text).alias(d)
                   for d in targets]
     rows = stored(docs.select("doc_id", *dimensions, token_count(text).alias("tokens")), "document-cells")
     cells = rows.groupBy(*targets).agg(F.sum("tokens").alias("tokens"))
-    cells = stored(calibrated(rake(cells, targets), budget).drop("tokens"), "cell-probabilities")
+    cells = stored(rake(cells, targets).drop("tokens"), "cell-weights")
     if cells.count() <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
-    empty = F.col("tokens") == 0
+    expected = F.col("expected_copies")
     return (rows.join(cells, list(targets), "left")
-            .select("doc_id", *targets, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"),
-                    F.when(empty, 1.0).otherwise(F.col("probability")).alias("probability"))
-            .withColumn("sampled", draw < F.col("probability")))
+            .select("doc_id", *targets, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+            .withColumn("expected_copies", F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("weight") * budget))
+            .withColumn("probability", F.least(F.lit(1.0), expected))
+            .withColumn("copies", F.floor(expected) + (draw < expected - F.floor(expected)).cast("long"))
+            .withColumn("sampled", F.col("copies") > 0))

@@ -34,7 +34,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Weight, probability and sampling decision that bring the corpus to its target mix."""
+    """Weight, probability and number of copies that bring the corpus to its target mix."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
 
 
@@ -123,9 +123,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sample of documents that meets the target mix."""
-    left_out = mixing.mix_sources(docs).where(~F.col("sampled")).select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    """The sample of documents that meets the target mix; documents of scarce kinds can be in it several times."""
+    copies = mixing.mix_sources(docs).where("copies <> 1").groupBy("doc_id").agg(F.min("copies").cast("int").alias("_copies"))
+    return (docs.join(copies, "doc_id", "left")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1))))).select(docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

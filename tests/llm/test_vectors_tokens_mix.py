@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.llm.inner_products import top_inner_products
 from cardledger.llm.mixing import mix_sources
 from cardledger.llm.piece_tokens import decode_encoded, default_model_path, encode_documents, load_model
+from cardledger.llm.queries import sample_to_mix
 
 
 def test_top_inner_products_equal_brute_force(spark):
@@ -85,11 +86,21 @@ def test_mix_meets_all_targets(corpus):
     assert mixed.exceptAll(mix_sources(corpus, targets, budget=0.1)).count() == 0
 
 
-def test_mix_takes_scarce_cells_whole(corpus):
+def test_mix_repeats_scarce_cells(corpus):
     mixed = mix_sources(corpus, {"source": 0.0}, budget=0.6)
     found = {r.source: r.p for r in mixed.groupBy("source").agg(F.max("probability").alias("p")).collect()}
     assert found["s0"] == 1.0 and found["big"] < 0.5
-    assert mixed.agg(F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")).first()[0] == pytest.approx(0.6, abs=1e-6)
+    assert mixed.agg(F.sum(F.col("tokens") * F.col("expected_copies")) / F.sum("tokens")).first()[0] == pytest.approx(0.6, abs=1e-6)
+    tokens = mixed.agg(F.sum("tokens")).first()[0]
+    for r in mixed.groupBy("source").agg(F.sum(F.col("tokens") * F.col("expected_copies")).alias("expected"),
+                                         F.sum(F.col("tokens") * F.col("copies")).alias("drawn")).collect():
+        assert r.expected / tokens == pytest.approx(0.1, abs=1e-3) and r.drawn / tokens == pytest.approx(0.1, abs=0.01)
+
+
+def test_sample_holds_each_document_as_often_as_drawn(spark, corpus):
+    drawn = {r.doc_id: r.copies for r in mix_sources(corpus).collect() if r.copies}
+    assert max(drawn.values()) > 1
+    assert {r.doc_id: r["count"] for r in sample_to_mix(spark, corpus, "").groupBy("doc_id").count().collect()} == drawn
 
 
 def test_mix_of_odd_rows(make_docs, odd_rows):
