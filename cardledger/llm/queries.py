@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardledger.llm import (block_names, inner_products, line_dedup, mixing, piece_tokens, quality, secret_scan, simhash,
-                            toxicity, url_filter)
+                            spelling, toxicity, url_filter, word_runs)
 from cardledger.llm.working import stored
 
 #: Sites that editors have decided on: the longest rule that fits a page's URL wins.
@@ -100,6 +100,24 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), SITE_RULES)
 
 
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every word of the documents with the common spelling that it is a variant of."""
+    return spelling.group_spellings(spelling.count_words(docs))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many passages repeat over and over, the one with the most periods, and digests of all and of the text without them."""
+    found = word_runs.periodic_runs(docs)
+    more = "r.length * best.period > best.length * r.period"
+    top = F.expr(f"aggregate(runs, get(runs, 0), (best, r) -> if({more}, r, best))")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(F.lit("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 # The steps that make a training corpus out of documents. Each takes what the one before it has kept.
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
