@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardledger.llm import (block_names, inner_products, line_dedup, mixing, piece_tokens, quality, secret_scan, simhash,
-                            spelling, toxicity, url_filter, word_runs)
+                            spelling, toxicity, url_filter, vector_graph, word_runs)
 from cardledger.llm.working import stored
 
 #: Sites that editors have decided on: the longest rule that fits a page's URL wins.
@@ -118,6 +118,11 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near duplicates every vector has, and the group that it is in."""
+    return vector_graph.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
 # The steps that make a training corpus out of documents. Each takes what the one before it has kept.
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
