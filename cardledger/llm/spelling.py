@@ -91,7 +91,9 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     or changed letter. Of equally frequent ones, `nearest` is the first in code-point order.
     """
     lists = _listed(_with_grams(words, list_words))
-    a, b = lists.alias("a"), lists.select("key", *(F.col(c).alias(f"other_{c}") for c in ("word", "n", "head", "tail")))
+    together = lists.groupBy("key").agg(F.collect_list(F.struct("word", "n", "head", "tail")).alias("list")).where(F.size("list") > 1)
+    pairs = (together.withColumn("one", F.explode("list")).withColumn("other", F.explode("list")).select("key", "one.*", *(
+        F.col(f"other.{c}").alias(f"other_{c}") for c in ("word", "n", "head", "tail"))))
     same_head = F.expr("head = other_head and left(word, head) = left(other_word, head)")
     same_tail = F.expr("tail = other_tail and right(word, tail) = right(other_word, tail)")
     kind = F.col("key").bitwiseAND(F.lit(3))
@@ -100,7 +102,7 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
               .otherwise((kind == _CHANGED) | (F.length("word") != F.length("other_word"))))
     near = F.expr("""word <> other_word and abs(length(word) - length(other_word)) <= 1
                      and levenshtein(word, other_word, 1) = 1""")
-    return (a.join(b, "key").where(near).where(counts).groupBy("word").agg(
+    return (pairs.where(near).where(counts).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other_word").alias("word"))).alias("best"))
         .select("word", "n_near", F.struct((-F.col("best.less")).alias("n"), "best.word").alias("nearest")))
 

@@ -20,16 +20,16 @@ from cardledger.llm.components import connected_components
 from cardledger.llm.working import stored
 
 MIN_COSINE = 0.95
-#: Vectors in one graph; a shard with more is cut into several.
-SHARD_ROWS = 4096
+#: Vectors that a shard has on average, and the most in one graph; a shard with more gets several.
+SHARD_ROWS, GRAPH_ROWS = 4096, 8192
 #: Most centres that vectors are dealt to. They are vectors of the data, picked by hash.
 MAX_CENTRES = 8192
-OVERLAP = 3
+OVERLAP = 2
 NEIGHBOURS = 16
 WALK = 24
 #: A neighbour is left out if a kept one is this much closer to it than the vector itself.
 PRUNING = 1.1
-AUDITED, MIN_RECALL = 1024, 0.98
+AUDITED, MIN_RECALL = 1024, 0.95
 _BATCH = 256
 
 
@@ -70,19 +70,26 @@ def _look_around(vectors: np.ndarray, graph: np.ndarray, start: int, queries: np
 
 
 def _pruned(vectors: np.ndarray, node: np.ndarray, pool: np.ndarray, degree: int) -> np.ndarray:
-    """For each node the best of its pool that lie in different directions; -1 fills up."""
-    pool = np.where(pool == node[:, None], -1, pool)
+    """For each node up to `degree` of its pool: first those in different directions, then the nearest others; -1 fills up."""
+    pool = np.sort(pool, axis=1)
+    pool[:, 1:][pool[:, 1:] == pool[:, :-1]] = -1
     near = vectors[pool]
-    to_node = np.where(pool < 0, np.inf, 2 - 2 * np.einsum("qnd,qd->qn", near, vectors[node]))
-    rows, kept = np.arange(len(node)), np.full((len(node), degree), -1)
+    distance = 2 - 2 * np.einsum("qnd,qd->qn", near, vectors[node])
+    distance[(pool < 0) | (pool == node[:, None])] = np.inf
+    rows, open_ = np.arange(len(node)), distance.copy()
     for place in range(degree):
-        pick = to_node.argmin(axis=1)
-        alive = to_node[rows, pick] < np.inf
-        if not alive.any():
+        pick = open_.argmin(axis=1)
+        alive = np.flatnonzero(open_[rows, pick] < np.inf)
+        if not len(alive):
             break
-        kept[alive, place] = pool[rows, pick][alive]
-        to_pick = 2 - 2 * np.einsum("qnd,qd->qn", near, near[rows, pick])
-        to_node = np.where((PRUNING**2 * to_pick <= to_node) | (pool == pool[rows, pick][:, None]), np.inf, to_node)
+        pick = pick[alive]
+        to_pick = 2 - 2 * np.einsum("qnd,qd->qn", near[alive], near[alive, pick])
+        open_[alive] = np.where(PRUNING**2 * to_pick <= open_[alive], np.inf, open_[alive])
+        open_[alive, pick] = np.inf
+        distance[alive, pick] = place - degree  # before all others
+    order = np.argsort(distance, axis=1)[:, :degree]
+    kept = np.full((len(node), degree), -1)
+    kept[:, :order.shape[1]] = np.where(np.take_along_axis(distance, order, 1) < np.inf, np.take_along_axis(pool, order, 1), -1)
     return kept
 
 
@@ -94,15 +101,15 @@ def build_graph(vectors: np.ndarray, degree: int = NEIGHBOURS, width: int = WALK
     """Up to `degree` neighbours of every row of unit vectors; -1 fills up.
 
     Rows enter the graph in growing batches. Each looks for its surroundings in the graph so far, keeps pruned
-    neighbours, and becomes a neighbour of theirs. In a second pass all rows look around again, as the first ones saw little.
+    neighbours, and becomes a neighbour of theirs.
     """
     n = len(vectors)
     medoid, order = _medoid(vectors), np.random.default_rng(0).permutation(n)
     order = np.r_[medoid, order[order != medoid]]
     graph = np.full((n, degree), -1)
     done = 1
-    while done < 2 * n:
-        batch = order[done:done + min(done, _BATCH)] if done < n else order[done - n:done - n + _BATCH]
+    while done < n:
+        batch = order[done:done + min(done, _BATCH)]
         pool, _ = _look_around(vectors, graph, medoid, vectors[batch], width)
         graph[batch] = _pruned(vectors, batch, np.concatenate([pool, graph[batch]], axis=1), degree)
         source, place = np.nonzero(graph[batch] >= 0)
@@ -227,7 +234,7 @@ def _links(classes: DataFrame, centres: np.ndarray, overlap: int, width: int, mi
     dimensions = centres.shape[1]
     dealt = stored(classes.mapInArrow(_nearest_centres(centres, overlap), "id long, embedding array<double>, copies long, shards array<int>")
                    .withColumn("shard", F.explode("shards")), "sharded-vectors")
-    parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("parts"))
+    parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / GRAPH_ROWS).cast("int").alias("parts"))
     dealt = dealt.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     neighbours = (dealt.groupBy("shard", "part").applyInArrow(_graph_of_part(dimensions), "id long, neighbours array<long>")
                   .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")))

@@ -42,6 +42,7 @@ def test_walks_find_near_vectors():
 @pytest.mark.parametrize("shard_rows", [4096, 300])
 def test_groups_equal_all_pairs(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(vector_graph, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(vector_graph, "GRAPH_ROWS", shard_rows)
     rng = np.random.default_rng(2)
     rows = _clustered(rng, [(700, 0.1), (40, 0.12), (2, 0.05), (3, 0.05)], 1200)
     rows = np.concatenate([rows, np.repeat(rows[:1], 50, axis=0), 3 * rows[5:8]])
