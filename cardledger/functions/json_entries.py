@@ -12,22 +12,23 @@ def json_object_entries(payload, path=None):
     `path` names a member holding the object (for example `target`); without it
     the payload itself is the object. Entries keep document order and repeated
     keys are kept, so callers decide which occurrence wins. JSON null values
-    become NULL. A document that is not valid JSON yields no entries.
+    become NULL. A text that is not one valid JSON document yields no entries, not even those before its fault.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
     if path is None:
         parsed = F.from_json(col, "map<string,string>")
     else:
         parsed = F.from_json(col, f"struct<`{path}`: map<string,string>>")[path]
-    return F.posexplode(parsed).alias("pos", "key", "value")
+    return F.posexplode(F.when(is_json_document(col), parsed)).alias("pos", "key", "value")
 
 
 def is_json_document(payload) -> Column:
     """Whether a text is one whole, valid JSON object, with nothing before or after it."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    # As the only element of an array, the text is parsed to its very end.
+    # As the only element of an array and of an object, the text is parsed to its very end, whatever brackets it closes.
     alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
-    return F.coalesce(alone & F.json_object_keys(col).isNotNull(), F.lit(False))
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"document":'), col, F.lit("}")))) == 1
+    return F.coalesce(alone & member & F.json_object_keys(col).isNotNull(), F.lit(False))
 
 
 def integer_key(c) -> Column:

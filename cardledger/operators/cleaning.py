@@ -131,9 +131,18 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
     2010-01-01 and its amount is NULL or signed dollars. Different valid rows
     sharing an id within one yearly partition are all rejected as repeated_key.
     """
-    rows = _distinct_rows(raw)
+    staged = _parsed_transactions(_distinct_rows(raw))
+    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id", "partition_year"], "_conflict")
+    return flagged.withColumn(
+        "reason",
+        F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key"))),
+    ).drop("row_reason", "_conflict")
+
+
+def _parsed_transactions(rows: DataFrame) -> DataFrame:
+    """Add the parsed date and amount, the yearly partition, and why a row is invalid by itself."""
     tdate = timestamp_text_date("date")
-    staged = rows.select(
+    return rows.select(
         *rows.columns,
         F.when(is_timestamp_text("date"), tdate).alias("transaction_date"),
         decimal_money("amount").alias("amount_value"),
@@ -143,18 +152,16 @@ def classify_transactions(raw: DataFrame) -> DataFrame:
             (F.col("amount").isNotNull() & ~is_decimal_money("amount"), "bad_amount"),
         ).alias("row_reason"),
     ).withColumn("partition_year", partition_year("transaction_date"))
-    flagged = _flag_conflicts(staged, F.col("row_reason").isNull(), ["id", "partition_year"], "_conflict")
-    return flagged.withColumn(
-        "reason",
-        F.coalesce(F.col("row_reason"), F.when(F.col("_conflict"), F.lit("repeated_key"))),
-    ).drop("row_reason", "_conflict")
 
 
 def transactions_table(classified: DataFrame) -> DataFrame:
     """Loaded rows of `classify_transactions` in the transactions table layout."""
+    return _transactions_layout(classified.where(F.col("reason").isNull()))
+
+
+def _transactions_layout(rows: DataFrame) -> DataFrame:
     loaded = (
-        classified.where(F.col("reason").isNull())
-        .drop("errors", "amount")
+        rows.drop("errors", "amount")
         .withColumnsRenamed({"id": "transaction_id", "amount_value": "amount"})
         .fillna(STATE_AND_ZIP_FILLS)
     )
@@ -162,9 +169,20 @@ def transactions_table(classified: DataFrame) -> DataFrame:
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Rows 8, 10, 11 and 13 of the cleaning: drop `errors`, fill state and zip,
-    parse amount and date, fold repeats and drop key conflicts."""
-    return transactions_table(classify_transactions(raw))
+    """The transactions table without the reasons: the loaded rows of `classify_transactions`.
+
+    Valid rows meet once, by id and yearly partition, with two digests of the whole raw row.
+    Where the least and the greatest digest agree, all rows are copies and one is kept;
+    where they differ, the key is in conflict and none is. Only the columns that a caller uses are moved.
+    """
+    # Digests skip NULLs, so which columns are NULL is part of them.
+    missing = sum((F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(raw.columns)), F.lit(0))
+    valid = _parsed_transactions(raw).where(F.col("row_reason").isNull()).withColumns(
+        {f"_digest{seed}": F.xxhash64(F.lit(seed), missing, *raw.columns) for seed in (0, 1)})
+    carried = [c for c in valid.columns if c not in ("id", "partition_year", "errors", "amount", "row_reason", "_digest0", "_digest1")]
+    digests = [f(f"_digest{seed}").alias(f"_{name}{seed}") for seed in (0, 1) for name, f in (("least", F.min), ("greatest", F.max))]
+    folded = valid.groupBy("id", "partition_year").agg(*digests, *(F.first(c).alias(c) for c in carried))
+    return _transactions_layout(folded.where("_least0 = _greatest0 and _least1 = _greatest1"))
 
 
 # --- users ------------------------------------------------------------------------

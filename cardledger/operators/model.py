@@ -53,11 +53,11 @@ def fraud_features(tx: DataFrame, cards: DataFrame, users: DataFrame) -> DataFra
     )
 
 
-def labelled_examples(features: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_examples(features: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     lab = labels.where(F.col("fraud_label").isin("Yes", "No")).select(
         "transaction_id", (F.col("fraud_label") == "Yes").cast("double").alias("label")
     )
-    return features.join(lab, "transaction_id", "inner")
+    return features.join(lab, "transaction_id", how)
 
 
 def holdout_flag(test_share: float = 0.2):
@@ -72,13 +72,13 @@ def train_fraud_model(examples: DataFrame, max_iter: int = 50) -> PipelineModel:
     w_pos = n / (2.0 * pos) if pos else 1.0
     w_neg = n / (2.0 * (n - pos)) if n > pos else 1.0
     weighted = examples.withColumn("weight", F.when(F.col("label") == 1.0, w_pos).otherwise(w_neg))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             maxIter=max_iter, regParam=0.01, standardization=True)
-    return Pipeline(stages=indexers + [encoder, assembler, lr]).fit(weighted)
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(weighted)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def _run_ingest(spark, raw_dir: str, raw_name: str, fmt: str, classify, to_table
     n_unreadable = 0
     if (unreadable := unreadable_units(spark, raw_dir, raw_name, fmt)) is not None:
         unreadable.write.mode("errorifexists").parquet(f"{quarantine_path}_unreadable")
-        n_unreadable = table_scan(spark, f"{quarantine_path}_unreadable").count()
+        # Stored documents are counted by their entries, of which an unreadable one has none.
+        n_unreadable = table_scan(spark, f"{quarantine_path}_unreadable").count() if fmt != "parquet" else 0
     classified = classify(read_raw(spark, raw_dir, raw_name, fmt)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table_path = f"{out_dir}/{table_name}"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import model as fm
+from cardledger.plans.storage import written_once
 from cardledger.plans.tables import Tables
 
 
@@ -14,7 +15,15 @@ def fraud_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     every clean transaction without a 'Yes' or 'No' label, from a model trained
     on all labelled ones."""
     t = Tables.from_raw(spark, raw_dir)
+    features = labelled_features(t)
+    model = fm.train_fraud_model(features.where(F.col("label").isNotNull()))
+    return fm.score(model, features.where(F.col("label").isNull()))
+
+
+def labelled_features(t: Tables) -> DataFrame:
+    """The features of every transaction with its label (1 fraud, 0 none, NULL unknown), cleaned and joined once.
+
+    Training passes over its rows many times, so they are stored.
+    """
     features = fm.fraud_features(t.transactions, t.cards, t.users)
-    model = fm.train_fraud_model(fm.labelled_examples(features, t.fraud_labels))
-    known = t.fraud_labels.where(F.col("fraud_label").isin("Yes", "No")).select("transaction_id")
-    return fm.score(model, features.join(known, "transaction_id", "left_anti"))
+    return written_once(fm.labelled_examples(features, t.fraud_labels, "left"), "fraud-features")

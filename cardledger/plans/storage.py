@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,6 +36,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/cardledger-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """`df` written to a run folder and read back, for jobs that go over the same rows many times."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -65,7 +65,7 @@ class Tables:
     def transactions(self) -> DataFrame:
         if self.warehouse:
             return self._stored("transactions")
-        return cleaning.transactions_table(self.transactions_classified)
+        return cleaning.clean_transactions(self.raw("card_txns"))
 
     @cached_property
     def users(self) -> DataFrame:

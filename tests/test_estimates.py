@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import model as fm
 from cardledger.operators import reports
+from cardledger.plans.model import labelled_features
 from cardledger.plans.sql_api import register_sql_api
 from cardledger.plans.tables import Tables
 
@@ -19,8 +20,7 @@ def test_active_cards_within_five_percent(spark, data_root):
 
 
 def test_fraud_model_beats_chance_on_held_out_rows(spark, data_root):
-    t = Tables.from_raw(spark, f"{data_root}/sf0.01")
-    examples = fm.labelled_examples(fm.fraud_features(t.transactions, t.cards, t.users), t.fraud_labels)
+    examples = labelled_features(Tables.from_raw(spark, f"{data_root}/sf0.01")).where("label IS NOT NULL")
     test = fm.holdout_flag(0.3)
     model = fm.train_fraud_model(examples.where(~test), max_iter=30)
     assert fm.holdout_auc(model, examples.where(test)) > 0.6

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 
 from cardledger.functions import (
-    decimal_money, integer_key, is_decimal_money, is_month_text, is_timestamp_text, is_whole_money,
+    decimal_money, integer_key, is_decimal_money, is_json_document, is_month_text, is_timestamp_text, is_whole_money, json_object_entries,
     month_start, padded_month_name, partition_year, timestamp_text_date, whole_money,
 )
 
@@ -58,3 +58,14 @@ def test_integer_keys(spark):
                                 "k string").select("k", integer_key("k").alias("v")).collect()
     assert {r.k: r.v for r in out} == {"123": 123, "-5": -5, "tx-123": None, "": None, "12a": None,
                                        "99999999999999999999": None}
+
+
+def test_entries_come_from_whole_documents_only(spark):
+    """Documents with text after their end, or cut off, are made up for the test."""
+    whole = ['{"target": {"1": "Yes", "1": "No"}}', ' {"target": {"2": null}} \n']
+    broken = ['{"target": {"3": "Yes"}} and more', '{"target": {"3": "Yes"}}, {"target": {"4": "No"}}', '{"target": {"3": "Yes"}', "",
+              '{"target": {"3": "Yes"}}]', '{"target": {"3": "Yes"}}] , {"a": 1}', '{"target": {"3": "Yes"}}} , {{"a": 1}', None]
+    docs = spark.createDataFrame([(d,) for d in whole + broken], "payload string")
+    assert docs.where(is_json_document("payload")).count() == len(whole)
+    found = docs.select(json_object_entries("payload", "target")).collect()
+    assert sorted(map(tuple, found)) == [(0, "1", "Yes"), (0, "2", None), (1, "1", "No")]

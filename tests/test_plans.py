@@ -50,17 +50,12 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<batch_id:bigint,received_at:timestamp_ntz,payload:string>" in plan
 
 
-def test_cleaning_folds_copies_before_its_shuffle(spark, data_root):
-    df = Tables.from_raw(spark, f"{data_root}/sf0.001").transactions.groupBy("partition_year").count()
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    # The first shuffle over the raw scan carries partial aggregates, and the
-    # de-duplication stage is computed once and reused.
-    lines = plan.splitlines()
-    scan = max(i for i, line in enumerate(lines) if "FileScan parquet" in line and "card_txns" in line)
-    above = [line for line in lines[:scan] if "Exchange" in line or "HashAggregate" in line]
-    assert "HashAggregate" in above[-1]
-    assert "Reused" in plan
+def test_cleaned_transactions_are_shuffled_once(spark, data_root):
+    """Copies fold map-side and meet once by key, and only then does the report group its months."""
+    plan = _plan(reports.monthly_volume(Tables.from_raw(spark, f"{data_root}/sf0.001").transactions))
+    assert "Join" not in plan and "Window" not in plan
+    keys = [line.split("hashpartitioning")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(keys) == 2 and keys[1].startswith("(id#") and "partial_min(_digest0" in plan
 
 
 def _scanned_rows(df):
