@@ -47,20 +47,21 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 def _with_grams(words: DataFrame, list_words: int) -> DataFrame:
     """Add `head` and `tail`, how many letters each gram has; one more than the word where there is no rare gram."""
     lengths = F.filter(F.array(*map(F.lit, GRAM_LETTERS)), lambda x: x <= F.length("word"))
-    sides = words.select("word", F.explode(lengths).alias("letters")).select(
-        "word", "letters", F.explode(F.array(F.lit(False), F.lit(True))).alias("at_end"))
+    sides = words.select("word", "n", F.explode_outer(lengths).alias("letters")).select(
+        "word", "n", "letters", F.explode(F.array(F.lit(False), F.lit(True))).alias("at_end"))
     gram = F.when(F.col("at_end"), F.right(F.col("word"), F.col("letters"))).otherwise(F.left(F.col("word"), F.col("letters")))
-    keyed = sides.select("word", "letters", "at_end", F.xxhash64("at_end", gram).alias("gram"))
-    frequent = stored(keyed.groupBy("gram").count().where(F.col("count") > list_words).select("gram"), "frequent-grams")
-    longest = (keyed.join(frequent, "gram", "left_semi").groupBy("word")
-               .agg(*(F.max(F.when(F.col("at_end") == end, F.col("letters"))).alias(name) for end, name in ((False, "head"), (True, "tail")))))
+    keyed = sides.select("word", "n", "letters", "at_end", F.xxhash64("at_end", gram).alias("gram"))
+    frequent = stored(keyed.where("letters is not null").groupBy("gram").count().where(F.col("count") > list_words)
+                      .select("gram", F.lit(True).alias("frequent")), "frequent-grams")
+    longest = keyed.join(frequent, "gram", "left").groupBy("word", "n").agg(
+        *(F.max(F.when(F.col("frequent") & (F.col("at_end") == end), F.col("letters"))).alias(name) for end, name in ((False, "head"), (True, "tail"))))
 
     def rare(frequent_letters: str) -> Column:
         """The next length after the longest frequent gram; a longer gram is never more frequent."""
         longer = [F.when(F.coalesce(F.col(frequent_letters), F.lit(0)) < x, F.lit(x)) for x in GRAM_LETTERS]
         return F.least(F.coalesce(*longer, F.lit(2**31 - 1)), F.length("word") + 1)
 
-    return words.join(longest, "word", "left").select("word", "n", rare("head").alias("head"), rare("tail").alias("tail"))
+    return longest.select("word", "n", rare("head").alias("head"), rare("tail").alias("tail"))
 
 
 def _listed(words: DataFrame) -> DataFrame:
