@@ -8,19 +8,25 @@ of the shorter one, so only lines that share a half with another line emit varia
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cardledger.llm.working import stored
 
-#: Shorter lines stay, however often they occur: replies and labels are no boilerplate.
-MIN_WORDS = 4
-#: Shorter lines must match exactly: one changed word in a few changes what is said.
-MIN_EDIT_WORDS = 10
+#: Shorter lines stay, however often they occur: replies and labels are no boilerplate. The length is that of the
+#: words in UTF-8, in which a Chinese character, which says as much as a few letters, has three bytes.
+MIN_BYTES = 16
+#: Lines with fewer words must match exactly, so that a near copy shares four words in five.
+MIN_EDIT_WORDS = 5
 _ROWS = 50_000
+#: A character of a script that puts no spaces between words (Thai to Burmese, Khmer, kana, Chinese), or else a word.
+_WORD = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+                   "|[^\\s\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 
 
 def _hash(words: list[bytes], kind: int) -> int:
@@ -40,7 +46,12 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _words(line: str) -> list[bytes]:
-    return line.encode("utf-8", "replace").split()
+    """The words of a line; in scripts without spaces every character is one."""
+    return line.encode("utf-8", "replace").split() if line.isascii() else [w.encode("utf-8", "replace") for w in _WORD.findall(line)]
+
+
+def _counts(words: list[bytes]) -> bool:
+    return sum(map(len, words)) >= MIN_BYTES
 
 
 def _halves(words: list[bytes]) -> list[int]:
@@ -62,7 +73,7 @@ def _lines(with_halves: bool):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for number, line in enumerate(text.split("\n")):
                     words = _words(line)
-                    if len(words) >= MIN_WORDS:
+                    if _counts(words):
                         digest = xxhash.xxh3_128_digest(b" ".join(words))
                         if with_halves:
                             yield doc_id, number, digest, _halves(words) if len(words) >= MIN_EDIT_WORDS else None
@@ -83,22 +94,53 @@ def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _batched(rows(), pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.list_(pa.string()))]))
 
 
+def _mixed(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Scatters 64-bit values, differently at each place."""
+    x = values + (places.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def variant_keys(words: list[str]) -> tuple[np.uint64, np.ndarray, np.ndarray]:
+    """Keys of a line, of the line less each word in turn, and of the same with the place of the gap.
+
+    A key sums the scattered hashes of the words at their places. Sums over the words before and
+    after a gap thus give all keys in one pass, however long the line.
+    """
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], "uint64")
+    places = np.arange(len(words))
+    here, moved = _mixed(hashes, places), _mixed(hashes, places - 1)
+    without = np.cumsum(here) - here + (moved.sum() - np.cumsum(moved))
+    return here.sum(), without, _mixed(without, places)
+
+
 def _deletion_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys under which lines one edit apart meet.
 
     `whole` marks a line's own key, to meet lines with one word more. The other keys hold the
     place of the word left out, to meet lines that differ in that word alone.
     """
-    def rows():
-        for batch in batches:
-            for doc_id, number, words in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words = [w.encode() for w in words]
-                yield _hash(words, 0), True, doc_id, number
-                for i in range(len(words)):
-                    rest = words[:i] + words[i + 1:]
-                    yield _hash(rest, 0), False, doc_id, number
-                    yield _hash(rest, i + 1), True, doc_id, number
-    return _batched(rows(), pa.schema([("key", pa.int64()), ("whole", pa.bool_()), ("doc_id", pa.int64()), ("line", pa.int32())]))
+    names = ["key", "whole", "doc_id", "line"]
+
+    def batch_of(keys, whole, places):
+        doc_ids, lines = (np.repeat(np.array(column, dtype), [len(k) for k in keys]) for column, dtype in zip(zip(*places), ("int64", "int32")))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view("int64")), pa.array(np.concatenate(whole)),
+                                           pa.array(doc_ids), pa.array(lines)], names=names)
+
+    keys, whole, places, held = [], [], [], 0
+    for batch in batches:
+        for doc_id, number, words in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            own, without, gaps = variant_keys(words)
+            keys.append(np.concatenate([[own], without, gaps]))
+            whole.append(np.repeat([True, False, True], [1, len(words), len(words)]))
+            places.append((doc_id, number))
+            held += len(keys[-1])
+            if held >= _ROWS:
+                yield batch_of(keys, whole, places)
+                keys, whole, places, held = [], [], [], 0
+    if keys:
+        yield batch_of(keys, whole, places)
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -146,9 +188,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one: doc_id and lines, the sorted numbers of its lines to drop.
 
     Lines are ordered by doc_id and line number. They are compared by their words, so white
-    space does not count. An exact repeat counts from MIN_WORDS words, one with a word
-    inserted, left out or changed from MIN_EDIT_WORDS. Documents without such lines, without text
-    or without an id are not listed.
+    space does not count; in scripts without spaces every character is a word. Lines of MIN_BYTES
+    or more count. A line with MIN_EDIT_WORDS or more also repeats an earlier one with a word
+    inserted, left out or changed, even if that earlier line repeats another itself.
+    Documents without such lines, without text or without an id are not listed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     lines = docs.mapInArrow(_lines(True), "doc_id long, line int, digest binary, halves array<long>")
@@ -166,10 +209,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and `dropped_lines`, how many went.
 
     The earliest copy of a line stays. All documents stay, even if no line of theirs does.
-    NULL texts stay NULL. Other columns are untouched.
+    NULL texts stay NULL. Other columns are untouched, but for an earlier `dropped_lines`.
     """
-    repeats = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    return (docs.join(repeats, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("dropped_lines", F.greatest(F.size("_lines"), F.lit(0))).drop("_id", "_lines"))
+    lines = F.transform(F.array(F.split("docs.text", "\n", -1)), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats.lines"), lambda i: F.get(lines, i)), "\n"))[0]
+    text = F.when(F.col("repeats.lines").isNull(), F.col("docs.text")).otherwise(lines).alias("text")
+    columns = [text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns if c != "dropped_lines"]
+    return (docs.alias("docs").join(repeated_lines(docs).alias("repeats"), F.col("docs.doc_id") == F.col("repeats.doc_id"), "left")
+            .select(*columns, F.greatest(F.size("repeats.lines"), F.lit(0)).alias("dropped_lines")))

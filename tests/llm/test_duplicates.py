@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 from itertools import combinations
 
 import pytest
@@ -9,7 +11,7 @@ import xxhash
 
 from cardledger.llm.block_names import exact_duplicates
 from cardledger.llm.components import connected_components
-from cardledger.llm.line_dedup import repeated_lines, within_one_edit, without_repeated_lines
+from cardledger.llm.line_dedup import repeated_lines, variant_keys, within_one_edit, without_repeated_lines
 from cardledger.llm.simhash import fingerprint, near_duplicates, one_per_group
 
 
@@ -93,18 +95,20 @@ def test_one_edit():
 
 
 def _slow_repeats(rows):
-    lines = [((i, n), line.encode().split()) for i, t in sorted(rows, key=lambda r: r[0]) for n, line in enumerate((t or "").split("\n"))]
-    lines = [(place, words) for place, words in lines if len(words) >= 4]
+    """All pairs of lines of 16 bytes or more; Chinese characters are words."""
+    lines = [((i, n), re.sub("([\u4e00-\u9fff])", r" \1 ", line).encode().split()) for i, t in sorted(rows, key=lambda r: r[0]) for n, line in enumerate((t or "").split("\n"))]
+    lines = [(place, words) for place, words in lines if sum(map(len, words)) >= 16]
     dropped = set()
     for (a, x), (b, y) in combinations(lines, 2):
-        if x == y or (min(len(x), len(y)) >= 10 and within_one_edit(x, y)):
+        if x == y or (min(len(x), len(y)) >= 5 and within_one_edit(x, y)):
             dropped.add(max(a, b))
     return dropped
 
 
 def test_repeated_lines_equal_all_pairs(make_docs):
     rng = random.Random(5)
-    base = [[rng.choice("abcdefghij") * 3 for _ in range(n)] for n in (3, 4, 9, 10, 11, 10, 25) for _ in range(4)]
+    base = [[rng.choice("abcdefghij") * 3 for _ in range(n)] for n in (3, 4, 5, 6, 9, 10, 11, 10, 25) for _ in range(4)]
+    base += [[rng.choice("天地玄黃宇宙洪荒") for _ in range(n)] for n in (4, 6, 12, 30) for _ in range(3)]
     rows = [(900, None), (901, ""), (902, "\n\n")]
     for i in range(120):
         lines = []
@@ -113,7 +117,7 @@ def test_repeated_lines_equal_all_pairs(make_docs):
             for _ in range(rng.choice([0, 0, 1, 1, 2])):
                 at = rng.randrange(len(words))
                 words[at:at + rng.randrange(2)] = [rng.choice("xyz")] * rng.randrange(2)
-            lines.append(rng.choice([" ", "  "]).join(words))
+            lines.append(("" if words and words[0] > "z" else rng.choice([" ", "  "])).join(words))
         rows.append((i, "\n".join(lines)))
     found = {(r.doc_id, n) for r in repeated_lines(make_docs(rows)).collect() for n in r.lines}
     # A distinct line meets earlier distinct lines; the all-pairs version sees the same places.
@@ -128,3 +132,26 @@ def test_short_and_blank_lines_stay(make_docs):
     rows = [(1, "Yes, I do.\n\nYes, I do."), (2, "Yes, I do.\n\nthis line is said twice"), (3, "this line is said twice")]
     assert [(r.doc_id, r.text) for r in without_repeated_lines(make_docs(rows)).orderBy("doc_id").collect()] == [*rows[:2], (3, "")]
     assert without_repeated_lines(make_docs([])).count() == 0
+
+
+def test_short_notices_repeat_with_another_year(make_docs):
+    rows = [(1, "Copyright 2019 by the river company"), (2, "text\nCopyright 2021 by the river company"), (3, "All rights reserved."),
+            (4, "All rights reserved."), (5, "All rights reserved?")]
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in without_repeated_lines(make_docs(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("text", 1), 3: (rows[2][1], 0), 4: ("", 1), 5: (rows[4][1], 0)}
+
+
+def test_near_copy_of_a_very_long_line(make_docs):
+    words = [f"w{i * i % 99_991}" for i in range(100_000)]
+    began = time.monotonic()
+    own, without, gaps = variant_keys(words)
+    assert time.monotonic() - began < 5 and len(set(without.tolist())) > 99_000
+    assert without[500] == variant_keys(words[:500] + words[501:])[0] and gaps[7] == variant_keys([*words[:7], "x", *words[8:]])[2][7]
+    found = repeated_lines(make_docs([(1, " ".join(words)), (2, " ".join(words[:70_000] + words[70_001:]))])).collect()
+    assert [(r.doc_id, r.lines) for r in found] == [(2, [0])]
+
+
+def test_columns_of_documents_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a line that is said twice", 5, 6, 7), (2, "a line that is said twice", 5, 6, 7)],
+                                 "doc_id long, text string, _id int, lines int, dropped_lines int")
+    assert sorted(map(tuple, without_repeated_lines(docs).collect())) == [(1, "a line that is said twice", 5, 6, 0), (2, "", 5, 6, 1)]
