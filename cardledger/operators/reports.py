@@ -288,6 +288,24 @@ def over_limit_cards(tx: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def merchant_profiles(tx: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Place, category and activity of every merchant. Place and category are those of its latest transaction.
+
+    Transactions are summed up by merchant and card first, which also counts the cards.
+    """
+    place = ["merchant_city", "merchant_state", "zip", "mcc"]
+    by_card = tx.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id", "card_id").agg(
+        F.count(F.lit(1)).alias("n"), _spent().alias("spent"), F.min("transaction_date").alias("first_date"),
+        F.max(F.struct("transaction_date", "transaction_id", *place)).alias("latest"))
+    profiles = by_card.groupBy("merchant_id").agg(
+        F.sum("n").alias("n_transactions"), F.count("card_id").alias("n_cards"), _spent("spent").alias("total_amount"),
+        F.min("first_date").alias("first_date"), F.max("latest").alias("latest"))
+    codes = merchants.select(F.col("merchant_id").alias("_code"), "description")
+    return profiles.join(codes, F.col("latest.mcc").cast("bigint") == F.col("_code"), "left").select(
+        "merchant_id", *[f"latest.{c}" for c in place], "description", "n_transactions", "n_cards", "total_amount",
+        "first_date", F.col("latest.transaction_date").alias("last_date"))
+
+
 def client_yearly_spending(tx: DataFrame) -> DataFrame:
     """Row count, sum and mean per client and year; a NULL client is its own group.
 

@@ -242,3 +242,8 @@ def common_purchase_points(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def match_refunds(spark: SparkSession, raw_dir: str) -> DataFrame:
     return statements.match_refunds(_t(spark, raw_dir).transactions_classified.where("reason is null"))
+
+
+def merchant_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = _t(spark, raw_dir)
+    return reports.merchant_profiles(t.transactions, t.merchants)
