@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.plans.storage import new_run_dir
+
 CATEGORICAL = ["use_chip", "mcc_code", "card_type", "card_brand", "has_chip", "card_on_dark_web"]
 NUMERIC = ["amount_value", "log_amount", "is_refund", "is_online", "is_abroad", "credit_limit_value",
            "credit_score_value", "income_value", "amount_to_limit"]
@@ -66,7 +68,11 @@ def holdout_flag(test_share: float = 0.2):
 
 
 def train_fraud_model(examples: DataFrame, max_iter: int = 50) -> PipelineModel:
-    """Fit the feature pipeline and a class-weighted logistic regression."""
+    """Fit the feature pipeline and a class-weighted logistic regression.
+
+    The model is stored and read back, which leaves its training summary behind. The summary holds on to the
+    session, and once that has observed a frame, Spark can no longer send the model to tasks.
+    """
     stats = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     n, pos = float(stats["n"] or 0), float(stats["pos"] or 0)
     w_pos = n / (2.0 * pos) if pos else 1.0
@@ -78,7 +84,9 @@ def train_fraud_model(examples: DataFrame, max_iter: int = 50) -> PipelineModel:
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             maxIter=max_iter, regParam=0.01, standardization=True)
-    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(weighted)
+    path = new_run_dir(examples.sparkSession, "fraud-model")
+    Pipeline(stages=[indexer, encoder, assembler, lr]).fit(weighted).save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries without an exact answer: the approximate count and the fraud score."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardledger.operators import model as fm
@@ -26,6 +27,20 @@ def test_fraud_model_beats_chance_on_held_out_rows(spark, data_root):
     assert fm.holdout_auc(model, examples.where(test)) > 0.6
 
 
+def test_fraud_model_scores_after_the_session_has_observed_a_frame(spark):
+    """Appending to a table observes the appended rows. The examples are made up for this test."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    number = F.col("id").cast("double")
+    examples = spark.range(40).select(
+        F.col("id").alias("transaction_id"), F.lit(2015).alias("partition_year"), F.lit("2015-01-01").cast("date").alias("transaction_date"),
+        (F.col("id") % 2).cast("double").alias("label"), *((F.col("id") % 3).cast("string").alias(c) for c in fm.CATEGORICAL),
+        *(number.alias(c) for c in fm.NUMERIC))
+    scores = fm.score(fm.train_fraud_model(examples, max_iter=3), examples).collect()
+    assert len(scores) == 40 and all(0 <= r.fraud_score <= 1 for r in scores)
+
+
 def test_sql_functions_equal_operators(spark, data_root):
     t = Tables.from_raw(spark, f"{data_root}/sf0.001")
     register_sql_api(spark, t)
