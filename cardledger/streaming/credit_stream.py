@@ -1,18 +1,18 @@
 """The credit-limit rule over a stream of charge requests, in two hops.
 
-Hop one (`first_arrivals_stream`) groups requests by request id and passes on
-only the earliest copy of each id, whatever card a replay names. One marker per
-id stays in the state store for good, so a replay is recognised however late it
-comes, and no request is too late to be judged. First arrivals are written
+Hop one (`first_arrivals_stream`) passes on only the earliest copy of each
+request id, whatever card a replay names. Copies within a micro-batch are folded
+first; then one marker per id stays in the state store for good, so a replay is
+recognised however late it comes, and no request is too late to be judged. First arrivals are written
 through Spark's file sink, whose commit log makes the output exactly-once.
 
 Hop two (`credit_limit_stream`) reads that folder as a stream. Each card's
 balance (integer cents) lives in Spark's state store, seeded from the card's
 history on first sight and carried across micro-batches and restarts;
 balances never expire because the rule ignores dates. Within a micro-batch a
-card's requests are decided in (received_at, request_id) order. Requests
-without a card cannot breach anything; they are spread over a few salted
-groups so they never form one hot group.
+card's requests are decided in (received_at, request_id) order. Many cards share
+one entry of the state store, since a Python call for every card would take most of the time.
+Requests without a card cannot breach anything and are spread over all entries.
 
 Decisions for micro-batch N are written to `stream_batch=N` with dynamic
 partition overwrite, and accepted requests are appended to the transactions
@@ -24,7 +24,10 @@ from __future__ import annotations
 import sys
 from typing import Iterator, Tuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +41,11 @@ from cardledger.schemas import CHARGE_REQUESTS, MONEY, MONEY_SUM
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NULL_CARD_SALT = 16
+#: Over how many entries of the state store the cards are spread. It must stay the same for a checkpoint.
+CARD_GROUPS = 1024
 
-FIRST_STATE_SCHEMA = "seen boolean"
-BALANCE_STATE_SCHEMA = "spent long"
+# Card ids and their balances, as two rows of 64-bit integers.
+BALANCE_STATE_SCHEMA = "balances binary"
 
 REQUEST_SCHEMA = (
     "request_id long, received_at timestamp_ntz, transaction_date date, client_id long, card_id long, "
@@ -62,51 +66,52 @@ REQUEST_ORDER = ["received_at", "transaction_date", "client_id", "card_id", "amo
                  "merchant_id", "merchant_city", "merchant_state", "zip", "mcc"]
 
 
-def _micros(ts: pd.Series):
-    return ts.astype("datetime64[us]").astype("int64")
+REQUEST_COLUMNS = PASS_COLUMNS[:5] + ["amount"] + PASS_COLUMNS[5:]
 
 
-REQUEST_COLUMNS = PASS_COLUMNS[:5] + ["amount"] + PASS_COLUMNS[5:]
+def _first_of_each(rows: pa.Table) -> pa.Table:
+    order = [(c, "ascending") for c in ("request_id", *REQUEST_ORDER)]
+    rows = rows.take(pc.sort_indices(rows, sort_keys=order, null_placement="at_start")).combine_chunks()
+    ids = rows["request_id"]
+    new = pc.fill_null(pc.not_equal(ids[1:], ids[:-1]), True)
+    return rows.filter(pa.array([True, *new.to_pylist()]))
 
 
-def _first_arrival(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of a request id once; drop later copies."""
-    frames = [p for p in pdfs if not p.empty]
-    if not frames or state.exists:
-        return
-    b = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield b.sort_values(REQUEST_ORDER, kind="mergesort", na_position="first").iloc[[0]][REQUEST_COLUMNS]
+def _earliest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest copy of every request id in a task's part of a micro-batch."""
+    kept = [_first_of_each(pa.Table.from_batches([b])) for b in batches if b.num_rows]
+    if kept:
+        yield from _first_of_each(pa.concat_tables(kept)).select(REQUEST_COLUMNS).to_batches()
 
 
 def _decide(key: Tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per-card step: fold this micro-batch's charges over the carried balance."""
+    """Fold this micro-batch's charges of a group of cards over the balances carried for them."""
     frames = [p for p in pdfs if not p.empty]
     if not frames:
         return
     b = pd.concat(frames, ignore_index=True)
-    b = b.sort_values(["received_at", "request_id"], kind="mergesort").reset_index(drop=True)
-    spent = state.get[0] if state.exists else None
+    b = b.sort_values(["has_card", "card", "received_at", "request_id"], kind="mergesort").reset_index(drop=True)
+    stored = np.frombuffer(bytes(state.get[0]), dtype=np.int64).reshape(2, -1) if state.exists else np.empty((2, 0), dtype=np.int64)
+    balances = dict(zip(*stored.tolist()))
+    cards, known = b["card"].to_numpy(dtype=np.int64), b["has_card"].to_numpy(dtype=bool)
     amt = b["amount_cents"]
-    out = b[PASS_COLUMNS].copy()
+    amounts, present = amt.fillna(0).astype("int64").to_numpy(), amt.notna().to_numpy()
+    opening, limits = b["opening_cents"].to_numpy(dtype=np.int64), b["credit_limit"].astype("Int32")
+    before, accepted = np.zeros(len(b), dtype=np.int64), np.ones(len(b), dtype=bool)
+    # Requests without a card come first and pass.
+    first = int((~known).sum())
+    cuts = [first, *(np.flatnonzero(cards[first + 1:] != cards[first:-1]) + first + 1).tolist(), len(b)] if first < len(b) else []
+    for start, end in zip(cuts, cuts[1:]):
+        card, limit = int(cards[start]), limits.iloc[start]
+        before[start:end], accepted[start:end], balances[card] = fold_card(
+            balances.get(card, int(opening[start])), None if pd.isna(limit) else int(limit) * 100, amounts[start:end], present[start:end])
+    state.update((np.array([list(balances), list(balances.values())], dtype=np.int64).tobytes(),))
+    out = b[PASS_COLUMNS[:4] + PASS_COLUMNS[5:]].copy()
+    out["card_id"] = pd.arrays.IntegerArray(cards.copy(), ~known)
     out["amount_cents"] = amt.astype("Int64")
-    if key[0] < 0:
-        out["spent_cents"] = pd.array([None] * len(b), dtype="Int64")
-        out["credit_limit"] = pd.array([None] * len(b), dtype="Int32")
-        out["accepted"] = True
-        spent = 0
-    else:
-        if spent is None:
-            spent = int(b["opening_cents"].iloc[0])
-        lim = b["credit_limit"].iloc[0]
-        limit = None if pd.isna(lim) else int(lim) * 100
-        before, accepted, spent = fold_card(
-            spent, limit, amt.fillna(0).astype("int64").to_numpy(), amt.notna().to_numpy()
-        )
-        out["spent_cents"] = pd.array(before, dtype="Int64")
-        out["credit_limit"] = b["credit_limit"].astype("Int32")
-        out["accepted"] = accepted
-    state.update((spent,))
+    out["spent_cents"] = pd.arrays.IntegerArray(before, ~known)
+    out["credit_limit"] = limits
+    out["accepted"] = accepted
     yield out
 
 
@@ -124,9 +129,8 @@ def first_arrivals_stream(
 ) -> StreamingQuery:
     """Hop one: write the first arrival of every request id to `output_dir` (Parquet)."""
     requests = spark.readStream.schema(CHARGE_REQUESTS).parquet(landing_dir)
-    firsts = requests.groupBy("request_id").applyInPandasWithState(
-        _first_arrival, REQUEST_SCHEMA, FIRST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    copies_folded = requests.repartition("request_id").mapInArrow(_earliest_copies, REQUEST_SCHEMA)
+    firsts = copies_folded.dropDuplicates(["request_id"])
     writer = firsts.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -134,16 +138,14 @@ def first_arrivals_stream(
 
 def credit_decisions_stream(firsts: DataFrame, balances: DataFrame) -> DataFrame:
     """Hop two as a streaming frame: one decision per first arrival."""
-    keyed = firsts.withColumn(
-        "route_key",
-        F.coalesce(F.col("card_id"), -1 - F.pmod(F.xxhash64("request_id"), F.lit(NULL_CARD_SALT))),
-    ).join(balances.withColumnRenamed("card_id", "route_key"), "route_key", "left").select(
-        "route_key", *PASS_COLUMNS,
+    keyed = firsts.join(balances, "card_id", "left").select(
+        F.pmod(F.xxhash64(F.coalesce("card_id", "request_id")), F.lit(CARD_GROUPS)).alias("card_group"),
+        F.coalesce("card_id", F.lit(0)).alias("card"), F.col("card_id").isNotNull().alias("has_card"), *PASS_COLUMNS,
         (F.col("amount") * 100).cast("bigint").alias("amount_cents"),
         (F.coalesce(F.col("opening_spent"), F.lit(0)) * 100).cast("bigint").alias("opening_cents"),
         "credit_limit",
     )
-    decided = keyed.groupBy("route_key").applyInPandasWithState(
+    decided = keyed.groupBy("card_group").applyInPandasWithState(
         _decide, OUTPUT_SCHEMA, BALANCE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return decided.select(
