@@ -5,6 +5,7 @@ from cardledger.sources.files import (
     csv_scan,
     csv_sink,
     read_raw,
+    store_parsed,
     table_scan,
     unreadable_units,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "csv_scan",
     "csv_sink",
     "read_raw",
+    "store_parsed",
     "table_scan",
     "unreadable_units",
     "code_entries",

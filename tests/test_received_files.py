@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cardledger.plans.ingest import load_all_tables_to, load_received_files
-from cardledger.sources import read_raw, table_scan
+from cardledger.sources import files, read_raw, table_scan
 
 USERS = '''id,current_age,retirement_age,birth_year,birth_month,gender,address,latitude,longitude,per_capita_income,yearly_income,total_debt,credit_score,num_credit_cards
 1,40,66,1980,5,Female," 1 ""Elm"" Street,
@@ -71,3 +71,12 @@ def test_document_times_do_not_depend_on_the_time_zone(spark, scratch):
     received(f"{scratch}/in")
     docs = read_raw(spark, f"{scratch}/in", "label_batches", fmt="files")
     assert [str(r.received_at) for r in docs.select(F.col("received_at")).collect()] == ["2020-01-01 08:00:00"]
+
+
+def test_a_load_parses_each_csv_file_once(spark, scratch, monkeypatch):
+    parsed, parse = [], files._export_text
+    monkeypatch.setattr(files, "_export_text", lambda spark, path, schema: parsed.append(path) or parse(spark, path, schema))
+    os.makedirs(f"{scratch}/in")
+    received(f"{scratch}/in")
+    load_all_tables_to(spark, f"{scratch}/in", f"{scratch}/out", fmt="files")
+    assert sorted(os.path.basename(p) for p in parsed) == ["card_accounts.csv", "card_txns.csv", "card_users.csv"]
