@@ -9,6 +9,7 @@ from cardledger.functions.parsing import (
     month_start,
     padded_month_name,
     partition_year,
+    row_digests,
     strip,
     strip_dollar,
     timestamp_text_date,
@@ -25,6 +26,7 @@ __all__ = [
     "month_start",
     "padded_month_name",
     "partition_year",
+    "row_digests",
     "strip",
     "strip_dollar",
     "timestamp_text_date",

@@ -3,8 +3,8 @@
 from cardledger.operators import reports
 from cardledger.plans.ingest import ingest_transactions_to
 from cardledger.plans.storage import new_run_dir
-from cardledger.plans.tables import Tables
-from cardledger.sources import table_scan
+from cardledger.plans.tables import Tables, parted_transactions
+from cardledger.sources import read_raw, table_scan
 
 
 def _plan(df):
@@ -86,3 +86,10 @@ def test_clustered_lookup_skips_most_rows(spark, data_root):
     lookup = reports.card_transactions(clustered, card)
     assert _scanned_rows(lookup) < total / 4
     assert lookup.count() == table_scan(spark, path).where(F.col("card_id") == card).count()
+
+
+def test_rows_with_an_id_of_their_own_are_not_moved(spark, data_root):
+    raw = read_raw(spark, f"{data_root}/sf0.01", "card_txns")
+    alone, others = parted_transactions(raw)
+    assert "Exchange hashpartitioning" not in _plan(alone)
+    assert 0 < others.count() < raw.count() / 10
