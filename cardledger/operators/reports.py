@@ -527,6 +527,10 @@ def credit_decisions_summary(decisions: DataFrame, requests: DataFrame, cards: D
     )
 
 
+#: What a row stands for in a slice of `card_velocity`: a charge, the start of its window, or a charge of the earlier slice.
+OWN, PROBE, PREVIOUS = 0, 1, 2
+
+
 def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charges: int = 3,
                   sub_buckets: int = 4) -> DataFrame:
     """Charges whose card made at least `min_charges` charges in the trailing window.
@@ -560,30 +564,32 @@ def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charge
     )
     charges = loaded_rows.where(F.col("card_id").isNotNull()).select(
         F.col("id").alias("transaction_id"), "card_id", "partition_year", secs.alias("t"),
-        F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")).alias("charged_at"),
     ).withColumn("bucket", F.floor(F.col("t") / F.lit(size)).cast("bigint"))
-    keep = ["card_id", "bucket", "transaction_id", "partition_year", "charged_at"]
-    own = charges.select(*keep, F.col("t").alias("k"), F.lit("own").alias("role"))
-    probe = charges.select(*keep, (F.col("t") - F.lit(w)).alias("k"), F.lit("probe").alias("role"))
-    previous = charges.select(
-        "card_id", (F.col("bucket") + F.lit(m)).alias("bucket"), F.lit(None).cast("bigint").alias("transaction_id"),
-        F.lit(None).cast("int").alias("partition_year"), F.lit(None).cast("timestamp_ntz").alias("charged_at"),
-        F.col("t").alias("k"), F.lit("previous").alias("role"),
-    )
+
+    def entry(bucket, role, number, year):
+        return F.struct(bucket.alias("bucket"), F.lit(role).alias("role"), number.alias("transaction_id"), year.alias("partition_year"))
+
+    own = entry(F.col("bucket"), OWN, F.col("transaction_id"), F.col("partition_year"))
+    previous = entry(F.col("bucket") + m, PREVIOUS, F.lit(None).cast("bigint"), F.lit(None).cast("int"))
+    placed = charges.select("card_id", "t", F.explode(F.array(own, previous)).alias("e")).select("card_id", "t", "e.*")
+    # Probe points are made after the charges have moved to their slices.
+    probes = F.when(F.col("role") == OWN, F.array(F.lit(OWN), F.lit(PROBE))).otherwise(F.array("role"))
+    rows = placed.repartition("card_id", "bucket").withColumn("role", F.explode(probes)).withColumn(
+        "k", F.when(F.col("role") == PROBE, F.col("t") - w).otherwise(F.col("t")))
     upto = Window.partitionBy("card_id", "bucket").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("card_id", "bucket")
-    is_prev = (F.col("role") == "previous").cast("int")
-    is_own = (F.col("role") == "own").cast("int")
-    marked = own.unionByName(probe).unionByName(previous).select(
+    is_prev = (F.col("role") == PREVIOUS).cast("int")
+    is_own = (F.col("role") == OWN).cast("int")
+    marked = rows.select(
         "*",
         F.sum(is_own).over(upto).alias("own_upto"),
         F.sum(is_prev).over(upto).alias("prev_upto"),
         F.sum(is_prev).over(whole).alias("prev_total"),
-    ).where(F.col("role") != "previous")
+    ).where(F.col("role") != PREVIOUS)
     counts = marked.groupBy("card_id", "bucket", "transaction_id", "partition_year").agg(
-        F.max("charged_at").alias("charged_at"),
-        F.max(F.when(F.col("role") == "own", F.col("own_upto"))).alias("in_bucket"),
-        F.max(F.when(F.col("role") == "probe", F.col("prev_total") - F.col("prev_upto"))).alias("in_previous"),
+        F.max("t").alias("t"),
+        F.max(F.when(F.col("role") == OWN, F.col("own_upto"))).alias("in_bucket"),
+        F.max(F.when(F.col("role") == PROBE, F.col("prev_total") - F.col("prev_upto"))).alias("in_previous"),
     )
     if m > 1:
         totals = charges.groupBy("card_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
@@ -593,7 +599,8 @@ def card_velocity(loaded_rows: DataFrame, window_seconds: int = 3600, min_charge
     else:
         counts = counts.withColumn("middle", F.lit(0))
     return counts.select(
-        "card_id", "transaction_id", "partition_year", "charged_at",
+        "card_id", "transaction_id", "partition_year",
+        F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, t)").alias("charged_at"),
         (F.col("in_bucket") + F.col("in_previous") + F.coalesce(F.col("middle"), F.lit(0)))
         .cast("bigint").alias("charges_in_window"),
     ).where(F.col("charges_in_window") >= min_charges)
