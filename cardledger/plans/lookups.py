@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.plans.storage import new_run_dir
+from cardledger.plans.storage import new_run_dir, written_once
 from cardledger.plans.tables import Tables
 from cardledger.schemas import MONEY_SUM
 from cardledger.sources import table_scan
@@ -23,13 +23,18 @@ RANGE_BITS = 8
 ROW_GROUP_BYTES = 1 << 20
 
 
-def _range_number(column: str, starts: list) -> Column:
-    """In which range a value lies, by halving the sorted starts of the ranges; NULL lies in the first."""
+def _range_place(column: str, starts: list, places: list[int]) -> Column:
+    """The place of the range in which a value lies, by halving the sorted starts of the ranges; NULL lies in the first."""
     if not starts:
-        return F.lit(0)
+        return F.lit(places[0]).cast("bigint")
     middle = len(starts) // 2
-    return F.when(F.col(column) >= starts[middle], _range_number(column, starts[middle + 1:]) + (middle + 1)).otherwise(
-        _range_number(column, starts[:middle]))
+    return F.when(F.col(column) >= starts[middle], _range_place(column, starts[middle + 1:], places[middle + 1:])).otherwise(
+        _range_place(column, starts[:middle], places[:middle + 1]))
+
+
+def _spread(number: int, step: int, offset: int) -> int:
+    """The bits of `number`, `step` places apart, from `offset` on."""
+    return sum((number >> bit & 1) << bit * step + offset for bit in range(number.bit_length()))
 
 
 def curve_place(rows: DataFrame, columns: list[str], bits: int = RANGE_BITS) -> Column:
@@ -41,9 +46,9 @@ def curve_place(rows: DataFrame, columns: list[str], bits: int = RANGE_BITS) ->
     cuts = rows.approxQuantile(columns, shares, 1 / (1 << bits + 1)) if columns else []
     place = F.lit(0).cast("bigint")
     for number, (column, starts) in enumerate(zip(columns, cuts)):
-        within = _range_number(column, sorted(set(starts))).cast("bigint")
-        for bit in range(bits):
-            place = place.bitwiseOR(F.shiftleft(F.shiftright(within, bit).bitwiseAND(F.lit(1)), bit * len(columns) + number))
+        starts = sorted(set(starts))
+        places = [_spread(i, len(columns), number) for i in range(len(starts) + 1)]
+        place = place.bitwiseOR(_range_place(column, starts, places))
     return place
 
 
@@ -51,7 +56,9 @@ def store_for_lookups(tx: DataFrame, path: str, columns: list[str] = LOOKUP_COLU
     """Add `tx` to the lookup table at `path`, which is created if it does not exist.
 
     Each call sorts its own rows and adds files; earlier files stay as they are, so appending costs no rewrite.
+    Finding the ranges, cutting the curve and sorting each go over the rows, so they are stored first.
     """
+    tx = written_once(tx, "lookup-rows")
     ordered = tx.withColumn("_place", curve_place(tx, columns))
     writer = ordered.repartitionByRange("_place").sortWithinPartitions("_place").drop("_place").write.mode("append")
     for column in columns:
@@ -96,5 +103,5 @@ def waiting_lookups(requests: DataFrame, labels: DataFrame) -> DataFrame:
 def answer_lookups(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the transactions for lookups, then answer those that new charges and fraud labels raise."""
     t, path = Tables.from_raw(spark, raw_dir), f"{new_run_dir(spark, 'lookups')}/transactions"
-    store_for_lookups(t.transactions, path)
+    store_for_lookups(t.whole_transactions, path)
     return answer(table_scan(spark, path), waiting_lookups(t.charge_requests, t.fraud_labels))
