@@ -25,5 +25,5 @@ def labelled_features(t: Tables) -> DataFrame:
 
     Training passes over its rows many times, so they are stored.
     """
-    features = fm.fraud_features(t.transactions, t.cards, t.users)
+    features = fm.fraud_features(t.whole_transactions, t.cards, t.users)
     return written_once(fm.labelled_examples(features, t.fraud_labels, "left"), "fraud-features")
