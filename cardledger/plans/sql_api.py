@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import reports
+from cardledger.plans.layout import store_transactions
+from cardledger.plans.storage import new_run_dir
 from cardledger.plans.tables import Tables
 
 VIEWS = ["fraud_transactions", "big_transactions", "wealthy_customers"]
@@ -51,8 +53,12 @@ def sql_api_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     One row per registered name: name, kind (view or function) and, for views,
     the number of rows it returns; functions report how many ids they serve.
     """
-    tables = Tables.from_raw(spark, raw_dir)
-    register_sql_api(spark, tables)
+    # Every name reads these tables anew, so they are cleaned and stored once.
+    raw, warehouse = Tables.from_raw(spark, raw_dir), new_run_dir(spark, "sql-api")
+    store_transactions(raw, f"{warehouse}/transactions")
+    for name in ("users", "cards", "fraud_labels", "merchants"):
+        getattr(raw, name).write.parquet(f"{warehouse}/{name}")
+    register_sql_api(spark, Tables.from_warehouse(spark, warehouse))
     parts = [spark.sql(f"SELECT '{v}' AS name, 'view' AS kind, count(*) AS n_rows FROM {v}") for v in VIEWS]
     parts += [spark.sql(f"SELECT '{name}' AS name, 'function' AS kind, count(DISTINCT {key}) AS n_rows FROM {summary}")
               for name, (summary, key) in SUMMARIES.items()]
