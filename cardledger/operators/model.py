@@ -45,7 +45,7 @@ def fraud_features(tx: DataFrame, cards: DataFrame, users: DataFrame) -> DataFra
             amount.alias("amount_value"),
             F.log1p(F.abs(amount)).alias("log_amount"),
             (amount < 0).cast("double").alias("is_refund"),
-            (F.col("merchant_city") == "ONLINE").cast("double").alias("is_online"),
+            F.col("merchant_city").eqNullSafe("ONLINE").cast("double").alias("is_online"),
             ((F.length(state) > 2) & (state != "No State")).cast("double").alias("is_abroad"),
             limit.alias("credit_limit_value"),
             F.coalesce(F.col("credit_score").cast("double"), F.lit(0.0)).alias("credit_score_value"),
